@@ -99,7 +99,7 @@ def strict_iso_date(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     return F.when(
         col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(col, F.lit("yyyy-MM-dd")),
+        F.try_to_date(col, "yyyy-MM-dd"),
     )
 
 
