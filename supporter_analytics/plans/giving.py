@@ -399,7 +399,8 @@ def renewing_donors_backfill(gifts: DataFrame, contacts: DataFrame, cohort_start
     """Each major donor of the cohort period with the first gift of the new period."""
     cohort = major_donor_cohort(gifts, cohort_start, cohort_end, threshold).select("vanid")
     renewal = gifts.where(between_times("datereceived", renewal_start, as_of))
-    first = earliest_per_key(renewal.join(cohort, "vanid", "left_semi"), "vanid", "datereceived", GIFT_CARRY)
+    # Reduce to one row per donor before the join, so both sides are unique on vanid.
+    first = earliest_per_key(renewal, "vanid", "datereceived", GIFT_CARRY).join(cohort, "vanid", "left_semi")
     return _weekly_rows(first, contacts)
 
 

@@ -207,8 +207,11 @@ def upsert_sent_log(spark: SparkSession, changes: DataFrame, log_root: str) -> D
     """
     current = latest_version(spark, log_root)
     log = spark.createDataFrame([], SENT_LOG) if current is None else read_version(spark, log_root, current)
+    merged = merge_sent_log(log, changes)
+    if current is not None and merged.subtract(log).isEmpty():
+        return log  # nothing new: a rerun over the same rows leaves the log as it is
     version = 1 if current is None else current + 1
-    write_version(merge_sent_log(log, changes), log_root, version)
+    write_version(merged, log_root, version)
     return read_version(spark, log_root, version)
 
 
@@ -244,7 +247,7 @@ def welcome_batch_gaps(changes: DataFrame, first_run=SCHEDULE_FIRST, last_run=SC
     qualifying = qualifying_changes(changes).groupBy(F.col("VanID").alias("vanid")).agg(
         F.min("changed_at").alias("first_qualifying_at")
     )
-    welcomed = welcome_batch_backfill(changes, first_run, last_run, step).select("vanid")
+    welcomed = welcome_batch_backfill(changes, first_run, last_run, step).select("vanid").distinct()
     return qualifying.join(welcomed, "vanid", "left_anti")
 
 

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -90,6 +91,7 @@ def test_sent_log_merge_is_idempotent(spark, tmp_path):
     first = sorted(map(tuple, welcome.upsert_sent_log(spark, df, root).collect()))
     again = sorted(map(tuple, welcome.upsert_sent_log(spark, df, root).collect()))
     assert first == again
+    assert [p for p in os.listdir(root) if p.startswith("version=")] == ["version=1"]
     assert [r[0] for r in first] == [1, 2, 6]
     assert first[0][1:] == (D("2021-08-20 13:00"), D("2021-08-20 15:00"), "555")
 
