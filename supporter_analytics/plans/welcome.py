@@ -332,7 +332,9 @@ def run_welcome_batch_backfill(spark: SparkSession, tables_dir: str, output: str
     """Write one outbox batch per scheduled run (a folder per ``run_at``) and return all rows."""
     output = output or new_run_dir(spark, "welcome_batch_backfill")
     rows = welcome_batch_backfill(_changes(spark, tables_dir))
-    rows.withColumn("run", F.date_format("run_at", "yyyyMMdd'T'HHmm")).write.partitionBy("run").parquet(output)
+    labelled = rows.withColumn("run", F.date_format("run_at", "yyyyMMdd'T'HHmm"))
+    # One task per run writes that run's batch: one file per run folder, not one per task and run.
+    labelled.repartition("run").write.partitionBy("run").parquet(output)
     return spark.read.parquet(output).drop("run")
 
 

@@ -114,3 +114,10 @@ def test_send_outcomes_keep_going(spark):
 
     rows = welcome.welcome_send_outcomes(outbox, flaky_service).collect()
     assert {(r["status"], r["ok"]) for r in rows} == {(None, False), (201, True)} and len(rows) == 2
+
+
+def test_empty_window_gives_empty_outbox(spark, sf_dir, tmp_path):
+    out = welcome.run_welcome_outbox(spark, sf_dir, output=str(tmp_path / "outbox"), as_of=D("2015-01-01 00:00"))
+    assert out.count() == 0
+    assert out.columns == ["vanid", "changed_at", "phone_number", "campaign_id", "first_name", "last_name",
+                           "opt_in", "groups"]
