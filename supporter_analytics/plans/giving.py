@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supporter_analytics.functions.dates import between_times, ntz, to_datetime, week_start_time
@@ -412,6 +412,68 @@ def renewing_donors(gifts: DataFrame, contacts: DataFrame, as_of=datetime(2021,
     return rows.where(in_current_week("week", as_of))
 
 
+# ---------------------------------------------------------------- lapsed donors and retention
+
+def lapsed_major_donors(gifts: DataFrame, contacts: DataFrame, cohort_start=datetime(2020, 1, 1),
+                        cohort_end=datetime(2020, 12, 31), renewal_start=datetime(2021, 1, 1),
+                        as_of=SUMMARY_AS_OF, threshold=THRESHOLD) -> DataFrame:
+    """Major donors of the cohort period with no gift yet in the new period.
+
+    The complement of the renewal report: members of the cohort (gifts dated
+    ``cohort_start`` to ``cohort_end`` summing to the threshold) without any
+    gift dated ``renewal_start`` to ``as_of``, with their cohort total and
+    their latest gift up to ``as_of``. One aggregate over the gift history
+    gives all three per donor.
+    """
+    in_cohort = between_times("datereceived", cohort_start, cohort_end)
+    renewed = between_times("datereceived", renewal_start, as_of)
+    upto = between_times("datereceived", None, as_of)
+    per_donor = gifts.groupBy("vanid").agg(
+        F.sum(F.when(in_cohort, F.col("amount"))).alias("cohort_total"),
+        F.count_if(renewed).alias("_renewals"),
+        F.max(F.when(upto, F.col("datereceived"))).alias("last_gift_at"),
+    )
+    lapsed = per_donor.where((F.col("cohort_total") >= F.lit(threshold)) & (F.col("_renewals") == 0))
+    names = contacts.select(
+        "vanid", proper_case("firstname").alias("firstname"), proper_case("lastname").alias("lastname"),
+        "organizationcontactofficialname", "organizationcontactcommonname",
+    )
+    return lapsed.join(names, "vanid", "left").select(
+        "vanid", "firstname", "lastname", "organizationcontactofficialname", "organizationcontactcommonname",
+        "cohort_total", "last_gift_at",
+    )
+
+
+def donor_retention_by_year(ledger: DataFrame) -> DataFrame:
+    """Donors per calendar year of the ledger, and how many gave the year before.
+
+    ``donors`` gave in the year; ``retained`` also gave in the previous
+    year; ``new_donors`` gave for the first time; ``retention_rate`` is
+    retained over the previous year's donors (NULL for the first year).
+    Donor-years are reduced to one row each before the per-donor window, so
+    a donor contributes at most one row per year however often they give.
+    """
+    years = ledger.select("vanid", F.year("datereceived").alias("year")).distinct()
+    w = Window.partitionBy("vanid").orderBy("year")
+    flagged = years.select(
+        "year",
+        (F.lag("year").over(w) == F.col("year") - 1).alias("_retained"),
+        F.lag("year").over(w).isNull().alias("_first"),
+    )
+    per_year = flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.coalesce("_retained", F.lit(False))).alias("retained"),
+        F.count_if("_first").alias("new_donors"),
+    )
+    prev = Window.orderBy("year")
+    previous = F.lag("donors").over(prev)
+    return per_year.select(
+        "year", "donors", "retained", "new_donors",
+        F.when(F.lag("year").over(prev) == F.col("year") - 1,
+               F.round(F.col("retained") / previous, 4)).alias("retention_rate"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def _c(spark, d):
@@ -501,6 +563,14 @@ def run_renewing_donors_backfill(spark: SparkSession, tables_dir: str) -> DataFr
     return renewing_donors_backfill(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
+def run_lapsed_major_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lapsed_major_donors(_c(spark, tables_dir), _p(spark, tables_dir))
+
+
+def run_donor_retention_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return donor_retention_by_year(gift_ledger(_c(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
@@ -719,3 +789,33 @@ RENEWING_DONORS_SQL = "select * from (with " + _FIRST_GIFT_CTE.format(
 ) + _WEEKLY_SELECT + """)
 where week between timestamp '2021-01-20 12:00:00' - interval 7 day and timestamp '2021-01-20 12:00:00'
 """
+
+LAPSED_MAJOR_DONORS_SQL = f"""
+with per_donor as (
+  select vanid,
+    sum(case when datereceived between timestamp '2020-01-01' and timestamp '2020-12-31' then amount end)
+      as cohort_total,
+    count(case when datereceived between timestamp '2021-01-01' and timestamp '2021-09-01' then 1 end) as renewals,
+    max(case when datereceived <= timestamp '2021-09-01' then datereceived end) as last_gift_at
+  from contributions group by vanid
+)
+select d.vanid, {_proper_sql('c.firstname')} as firstname, {_proper_sql('c.lastname')} as lastname,
+  c.organizationcontactofficialname, c.organizationcontactcommonname, d.cohort_total, d.last_gift_at
+from per_donor d left join contacts c on c.vanid = d.vanid
+where d.cohort_total >= 250 and d.renewals = 0
+"""
+
+DONOR_RETENTION_BY_YEAR_SQL = f"""
+with {_LEDGER_CTE}, years as (select distinct vanid, year(datereceived) as year from ledger),
+per_year as (
+  select y.year, count(*) as donors,
+    count(case when exists (select 1 from years p where p.vanid = y.vanid and p.year = y.year - 1) then 1 end)
+      as retained,
+    count(case when not exists (select 1 from years p where p.vanid = y.vanid and p.year < y.year) then 1 end)
+      as new_donors
+  from years y group by y.year
+)
+select c.year, c.donors, c.retained, c.new_donors,
+  case when p.year is not null then round(c.retained / p.donors, 4) end as retention_rate
+from per_year c left join per_year p on p.year = c.year - 1
+"""

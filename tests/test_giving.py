@@ -33,6 +33,8 @@ ORACLES = [
     ("run_first_time_donors_backfill", "FIRST_TIME_DONORS_BACKFILL_SQL"),
     ("run_renewing_donors", "RENEWING_DONORS_SQL"),
     ("run_renewing_donors_backfill", "RENEWING_DONORS_BACKFILL_SQL"),
+    ("run_lapsed_major_donors", "LAPSED_MAJOR_DONORS_SQL"),
+    ("run_donor_retention_by_year", "DONOR_RETENTION_BY_YEAR_SQL"),
 ]
 
 
@@ -127,3 +129,23 @@ def test_proper_case_laws(spark):
     assert out[4] is None and out[5] == "Íshlu D'Arc-2b"
     twice = {r["vanid"]: r["firstname"] for r in giving.contact_proper_names(once).collect()}
     assert twice == out
+
+
+def test_lapsed_is_complement_of_renewals(spark, sf_dir):
+    gifts = spark.read.parquet(f"{sf_dir}/contributions.parquet")
+    contacts = spark.read.parquet(f"{sf_dir}/contacts.parquet")
+    cohort = {r["vanid"] for r in giving.major_donor_cohort(gifts).collect()}
+    renewed = {r["vanid"] for r in giving.renewing_donors_backfill(gifts, contacts).collect()}
+    lapsed = {r["vanid"] for r in giving.lapsed_major_donors(gifts, contacts).collect()}
+    assert lapsed and renewed
+    assert lapsed | renewed == cohort and not lapsed & renewed
+
+
+def test_retention_counts(spark):
+    gifts = [gift(1, 1, "2019-03-01", "10"), gift(2, 1, "2020-03-01", "10"), gift(3, 2, "2020-05-01", "10"),
+             gift(4, 1, "2020-06-01", "10"), gift(5, 3, "2019-01-01", "10"), gift(6, 3, "2021-01-01", "10")]
+    ledger = giving.gift_ledger(spark.createDataFrame(gifts, CONTRIBUTIONS))
+    rows = {r["year"]: r.asDict() for r in giving.donor_retention_by_year(ledger).collect()}
+    assert rows[2019] == {"year": 2019, "donors": 2, "retained": 0, "new_donors": 2, "retention_rate": None}
+    assert rows[2020] == {"year": 2020, "donors": 2, "retained": 1, "new_donors": 1, "retention_rate": 0.5}
+    assert rows[2021] == {"year": 2021, "donors": 1, "retained": 0, "new_donors": 0, "retention_rate": 0.0}
