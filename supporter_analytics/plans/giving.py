@@ -63,8 +63,6 @@ TIERS = (
     "General Donor",
 )
 
-LEDGER_COLUMNS = ["vanid", "datereceived", "amount", "financialprogramid"]
-
 
 # ---------------------------------------------------------------- ledger
 

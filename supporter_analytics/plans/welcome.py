@@ -146,8 +146,6 @@ def malformed_rows(changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- once per contact
 
-WELCOME_COLUMNS = ["vanid", "changed_at", "phone_number", "first_name", "last_name"]
-
 SENT_LOG = StructType([
     StructField("vanid", LongType(), True),
     StructField("first_sent_at", TimestampNTZType(), True),
