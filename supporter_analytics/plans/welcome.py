@@ -331,8 +331,10 @@ def run_welcome_batch_backfill(spark: SparkSession, tables_dir: str, output: str
     output = output or new_run_dir(spark, "welcome_batch_backfill")
     rows = welcome_batch_backfill(_changes(spark, tables_dir))
     labelled = rows.withColumn("run", F.date_format("run_at", "yyyyMMdd'T'HHmm"))
-    # One task per run writes that run's batch: one file per run folder, not one per task and run.
-    labelled.repartition("run").write.partitionBy("run").parquet(output)
+    # Range-partition on the run first: small runs share a task (few files per
+    # run folder) while a run holding a large share of all changes is split
+    # across several tasks by the sampled range bounds.
+    labelled.repartitionByRange("run_at", "vanid", "changed_at").write.partitionBy("run").parquet(output)
     return spark.read.parquet(output).drop("run")
 
 
