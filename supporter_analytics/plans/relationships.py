@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 from supporter_analytics.functions.rules import NOT_AVAILABLE, strict_bigint
 from supporter_analytics.operators.outcomes import apply_with_outcome, outcome_counts, store_outcomes
 from supporter_analytics.session import new_run_dir
+from supporter_analytics.sources.jdbc import read_query
 from supporter_analytics.sources.sinks import append_log
 from supporter_analytics.sources.tables import read_table
 
@@ -29,7 +30,7 @@ INVALID_ID = "invalid id"
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 FIELDS = ("primary_contact_vanid", "secondary_contact_vanid", "relationship_type_id")
 
-# The source filter, also usable as a database-side predicate (see sources.jdbc).
+# The source filter, also sent to a database as its predicate (read_relationship_input).
 SOURCE_PREDICATE = (
     "primary_contact_vanid is not null and secondary_contact_vanid is not null "
     "and relationship_type_id is not null and relationship_type_id <> '#N/A'"
@@ -120,6 +121,20 @@ def run_relationship_load(spark: SparkSession, edges: DataFrame, handler: EdgeHa
     return outcomes
 
 
+def read_relationship_input(spark: SparkSession, url: str, table: str, row_id: str,
+                            lower_bound: int, upper_bound: int, num_partitions: int,
+                            properties: dict[str, str] | None = None) -> DataFrame:
+    """The edge list read from a database with the source filter applied there.
+
+    ``row_id`` is a numeric column of the stored table used only to split the
+    read into parallel ranges; the three text fields come back exactly as
+    stored, repeats kept.
+    """
+    query = f"(select {row_id}, {', '.join(FIELDS)} from {table} where {SOURCE_PREDICATE}) edges"
+    rows = read_query(spark, url, query, properties, row_id, lower_bound, upper_bound, num_partitions)
+    return rows.select(*FIELDS)
+
+
 def run_clean_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_relationship_edges(read_table(spark, tables_dir, "relationship_input"))
 

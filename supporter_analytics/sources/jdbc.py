@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supporter_analytics.plans.relationships import FIELDS, SOURCE_PREDICATE
-
 
 def read_query(
     spark: SparkSession,
@@ -38,16 +36,3 @@ def read_query(
             .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
         )
     return reader.load()
-
-
-def read_relationship_input(spark: SparkSession, url: str, table: str, row_id: str,
-                            lower_bound: int, upper_bound: int, num_partitions: int,
-                            properties: dict[str, str] | None = None) -> DataFrame:
-    """The edge list with the source filter applied by the database.
-
-    ``row_id`` is a numeric column of the stored table used only to split
-    the read into ranges; the three text fields come back exactly as stored.
-    """
-    query = f"(select {row_id}, {', '.join(FIELDS)} from {table} where {SOURCE_PREDICATE}) edges"
-    rows = read_query(spark, url, query, properties, row_id, lower_bound, upper_bound, num_partitions)
-    return rows.select(*FIELDS)

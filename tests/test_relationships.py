@@ -46,3 +46,18 @@ def test_empty_error_log_is_not_written(spark, tmp_path):
     relationships.run_relationship_load(spark, edges, recording_handler(17), datetime(2021, 9, 1),
                                         str(tmp_path / "ok"), str(tmp_path / "err"), str(tmp_path / "run"))
     assert (tmp_path / "ok").exists() and not (tmp_path / "err").exists()
+
+
+def test_logs_accept_added_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from supporter_analytics.sources.sinks import append_log
+
+    log = str(tmp_path / "log")
+    first = spark.createDataFrame([(1, 2, 7, "2021-09-01 00:00:00")],
+                                  "primary_vanid long, secondary_vanid long, relationship_id long, applied_at string")
+    assert append_log(first, log)
+    assert append_log(first.withColumn("run_id", F.lit("r2")), log)
+    assert not append_log(first.limit(0), log)
+    rows = read_log(spark, log).collect()
+    assert len(rows) == 2 and sorted(str(r["run_id"]) for r in rows) == ["None", "r2"]
