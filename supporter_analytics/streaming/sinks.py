@@ -18,8 +18,12 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet",
-                files_per_batch: int | None = 1) -> DataFrame:
-    """Parquet files arriving in ``folder``, read in arrival order."""
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder``, read in arrival order.
+
+    ``files_per_batch`` caps the files in one micro-batch (None takes every
+    new file); the jobs here give the same result for any batching.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

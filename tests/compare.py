@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 from collections import Counter
 from decimal import Decimal
 
+import duckdb
+
+from supporter_analytics.schemas import TABLES
+
 
 def _norm(value):
     if value is None:
@@ -57,3 +62,12 @@ def assert_same_rows(df, con, sql, columns=None, nonempty=True):
 
 def parsed_json(text):
     return json.loads(text)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

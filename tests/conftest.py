@@ -6,12 +6,12 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
-from supporter_analytics.schemas import TABLES
 from supporter_analytics.session import build_session
 
+from compare import duck_for
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -46,15 +46,6 @@ def odd_dir() -> str:
     return os.path.join(DATA_ROOT, "odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)

@@ -6,8 +6,7 @@ from supporter_analytics.plans import attendance
 from supporter_analytics.schemas import EVENT_SIGNUPS, ORG_EVENTS
 from supporter_analytics.sources.tables import read_table
 
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 
 
 def D(s):

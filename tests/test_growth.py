@@ -7,8 +7,7 @@ from supporter_analytics.plans import growth
 from supporter_analytics.schemas import EMAIL_SUBSCRIPTIONS, TEXT_MEMBERS
 from supporter_analytics.sources.tables import read_table
 
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 
 
 def D(s):

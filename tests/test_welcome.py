@@ -8,8 +8,7 @@ from supporter_analytics.plans import welcome
 from supporter_analytics.schemas import CONTACT_CHANGES
 from supporter_analytics.sources.tables import read_table
 
-from compare import assert_same_rows, rows_of_duck
-from conftest import duck_for
+from compare import assert_same_rows, duck_for, rows_of_duck
 
 
 def D(s):
