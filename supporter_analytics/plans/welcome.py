@@ -33,10 +33,10 @@ from supporter_analytics.functions.dates import (
     to_datetime,
 )
 from supporter_analytics.functions.text import or_friend
-from supporter_analytics.operators.outcomes import apply_with_outcome
+from supporter_analytics.operators.outcomes import apply_with_outcome, store_outcomes
 from supporter_analytics.operators.ranking import earliest_per_key
 from supporter_analytics.session import new_run_dir
-from supporter_analytics.sources.sinks import latest_version, read_version, write_report, write_version
+from supporter_analytics.sources.sinks import append_log, latest_version, read_version, write_report, write_version
 from supporter_analytics.sources.tables import read_table
 
 AS_OF = datetime(2021, 8, 20, 16)
@@ -267,6 +267,19 @@ def welcome_send_outcomes(outbox: DataFrame, send: Sender, partitions: int | Non
                        F.coalesce(F.col("result") == 201, F.lit(False)).alias("ok"))
 
 
+def run_welcome_send(spark: SparkSession, outbox: DataFrame, send: Sender, outcome_log: str,
+                     run_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Send every payload of an outbox, store the answers once, append them to a log.
+
+    The answers are written before the log is derived from them, so the log
+    never causes a second send. Returns the stored answers.
+    """
+    run_dir = run_dir or new_run_dir(spark, "welcome_send")
+    stored = store_outcomes(welcome_send_outcomes(outbox, send, partitions), f"{run_dir}/outcomes")
+    append_log(stored, outcome_log)
+    return stored
+
+
 # ---------------------------------------------------------------- jobs
 
 def _changes(spark, d):

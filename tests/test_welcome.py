@@ -120,3 +120,17 @@ def test_empty_window_gives_empty_outbox(spark, sf_dir, tmp_path):
     assert out.count() == 0
     assert out.columns == ["vanid", "changed_at", "phone_number", "campaign_id", "first_name", "last_name",
                            "opt_in", "groups"]
+
+
+def test_send_job_logs_each_answer_once(spark, tmp_path):
+    df = spark.createDataFrame(CHANGES, CONTACT_CHANGES)
+    outbox = welcome.welcome_outbox(df, as_of=D("2021-08-20 16:00"))
+
+    def service(payload):
+        return 422 if json.loads(payload)["phone_number"] is None else 201
+
+    log = str(tmp_path / "log")
+    stored = welcome.run_welcome_send(spark, outbox, service, log, run_dir=str(tmp_path / "run"))
+    assert stored.count() == 2
+    welcome.run_welcome_send(spark, outbox, service, log, run_dir=str(tmp_path / "run2"))
+    assert sorted(r["status"] for r in spark.read.parquet(log).collect()) == [201, 201, 422, 422]
