@@ -1,10 +1,18 @@
 """Running reply counts per broadcast over the text feed read as a stream.
 
-Each micro-batch is reduced to one partial row per (broadcast, member):
-replies and opt-out replies. The running report sums the partials per
-broadcast and counts distinct members across them, so a member who replies
-in two batches counts once, and late rows simply land in a later batch.
-Nothing is dropped: there is no watermark.
+Two checkpointed streaming queries over the same feed each add small
+per-broadcast increments per micro-batch:
+
+* replies and opt-out replies: every reply counts, so each batch's counts
+  are simply added (no state);
+* distinct repliers: Spark's streaming deduplication keeps each
+  (broadcast, member) pair seen so far in its state store, so a batch adds
+  only members new to that broadcast, even across batches.
+
+The running report is the sum of the increments, cheap to read at any time.
+There is no watermark: late replies count and nothing is dropped; the
+deduplication state grows with the distinct pairs (use the RocksDB state
+store on a cluster).
 """
 
 from __future__ import annotations
@@ -20,39 +28,58 @@ from supporter_analytics.streaming.sinks import file_stream, read_partials, writ
 
 CAMPAIGN = 4101
 
-PARTIALS = StructType([
+REPLY_INCREMENTS = StructType([
+    StructField("broadcast_id", LongType(), True),
+    StructField("responses", LongType(), True),
+    StructField("opt_out_replies", LongType(), True),
+])
+
+MEMBER_INCREMENTS = StructType([
     StructField("broadcast_id", LongType(), True),
-    StructField("member_id", LongType(), True),
-    StructField("replies", LongType(), True),
-    StructField("opt_outs", LongType(), True),
+    StructField("new_respondents", LongType(), True),
 ])
 
 
-def reply_partials(texts: DataFrame, campaign: int = CAMPAIGN) -> DataFrame:
-    """One micro-batch (or any set of texts) reduced per (broadcast, member)."""
-    rows = texts.where((F.col("direction") == "incoming") & (F.col("campaign_id") == campaign)
+def campaign_replies(texts: DataFrame, campaign: int = CAMPAIGN) -> DataFrame:
+    return texts.where((F.col("direction") == "incoming") & (F.col("campaign_id") == campaign)
                        & F.col("broadcast_id").isNotNull())
-    return rows.groupBy("broadcast_id", "member_id").agg(
-        F.count(F.lit(1)).alias("replies"),
-        F.count_if(is_true("is_opt_out")).alias("opt_outs"),
+
+
+def reply_increments(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("broadcast_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(is_true("is_opt_out")).alias("opt_out_replies"),
     )
 
 
-def reply_counts(partials: DataFrame) -> DataFrame:
-    """Merge stored partials into responses, distinct respondents and opt-out replies."""
-    return partials.groupBy("broadcast_id").agg(
-        F.sum("replies").cast("long").alias("responses"),
-        F.count_distinct("member_id").alias("unique_respondents"),
-        F.sum("opt_outs").cast("long").alias("opt_out_replies"),
+def member_increments(first_seen: DataFrame) -> DataFrame:
+    return first_seen.groupBy("broadcast_id").agg(F.count(F.lit(1)).alias("new_respondents"))
+
+
+def reply_counts(replies: DataFrame, members: DataFrame) -> DataFrame:
+    """Add up the stored increments into the running counts per broadcast."""
+    totals = replies.groupBy("broadcast_id").agg(
+        F.sum("responses").cast("long").alias("responses"),
+        F.sum("opt_out_replies").cast("long").alias("opt_out_replies"),
+    )
+    respondents = members.groupBy("broadcast_id").agg(F.sum("new_respondents").cast("long").alias("unique_respondents"))
+    return totals.join(respondents, "broadcast_id", "left").select(
+        "broadcast_id", "responses", F.coalesce("unique_respondents", F.lit(0).cast("long")).alias("unique_respondents"),
+        "opt_out_replies",
     )
 
 
 def run_reply_stream(spark: SparkSession, source: DataFrame, state_dir: str, campaign: int = CAMPAIGN,
                      until_drained: bool = True) -> DataFrame:
-    """Process the feed into ``state_dir`` (partials and checkpoint); return the running counts."""
-    write_partials(source, lambda batch: reply_partials(batch, campaign), f"{state_dir}/partials",
-                   f"{state_dir}/checkpoint", until_drained)
-    return reply_counts(read_partials(spark, f"{state_dir}/partials", PARTIALS))
+    """Process the feed into ``state_dir`` (increments and checkpoints); return the running counts."""
+    replies = campaign_replies(source, campaign)
+    write_partials(replies, reply_increments, f"{state_dir}/replies", f"{state_dir}/checkpoints/replies",
+                   until_drained)
+    first_seen = replies.select("broadcast_id", "member_id").dropDuplicates(["broadcast_id", "member_id"])
+    write_partials(first_seen, member_increments, f"{state_dir}/members", f"{state_dir}/checkpoints/members",
+                   until_drained)
+    return reply_counts(read_partials(spark, f"{state_dir}/replies", REPLY_INCREMENTS),
+                        read_partials(spark, f"{state_dir}/members", MEMBER_INCREMENTS))
 
 
 def run_broadcast_replies_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
