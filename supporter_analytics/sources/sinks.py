@@ -7,12 +7,15 @@ next to the old ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
 
 def write_report(df: DataFrame, path: str, order: Sequence | None = None) -> DataFrame:
     """Write a report table (sorted when ``order`` is given) and return it as stored.
@@ -54,15 +57,18 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest stored version number, or None when the table has none yet."""
+    """The newest stored version number, or None when the table has none yet.
+
+    Read from the file index (folder names), without scanning any data.
+    """
     try:
-        versions = spark.read.parquet(root).select("version")
+        files = spark.read.parquet(root).inputFiles()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    versions = [int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m]
+    return max(versions) if versions else None
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
