@@ -121,7 +121,7 @@ def run_weekly_event_attendance_by_committee(spark: SparkSession, tables_dir: st
     return weekly_event_attendance_by_committee(*_inputs(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 

@@ -569,7 +569,7 @@ def run_donor_retention_by_year(spark: SparkSession, tables_dir: str) -> DataFra
     return donor_retention_by_year(gift_ledger(_c(spark, tables_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 

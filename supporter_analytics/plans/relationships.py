@@ -139,7 +139,7 @@ def run_clean_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFr
     return clean_relationship_edges(read_table(spark, tables_dir, "relationship_input"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statement of the cleaned edge list, over the input
 # table registered as a view under its name. Tests compare the job with it.
 

@@ -355,7 +355,7 @@ def run_welcome_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return welcome_batch_gaps(_changes(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 

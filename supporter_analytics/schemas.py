@@ -1,4 +1,4 @@
-"""Declared input contracts.
+"""Declared input schemas.
 
 Each input is read and then selected and cast by column name against these
 types, so a source that stores a column differently (strings from a CSV, a

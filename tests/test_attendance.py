@@ -18,7 +18,7 @@ def D(s):
     ("run_completed_signups", "COMPLETED_SIGNUPS_SQL"),
     ("run_weekly_event_attendance_by_committee", "WEEKLY_EVENT_ATTENDANCE_BY_COMMITTEE_SQL"),
 ])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_duckdb_statement(spark, sf_dir, duck, job, sql):
     assert_same_rows(getattr(attendance, job)(spark, sf_dir), duck, getattr(attendance, sql))
 
 

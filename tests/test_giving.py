@@ -39,7 +39,7 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("job,sql", ORACLES)
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_duckdb_statement(spark, sf_dir, duck, job, sql):
     assert_same_rows(getattr(giving, job)(spark, sf_dir), duck, getattr(giving, sql))
 
 
@@ -48,6 +48,7 @@ def gift(gid, vanid, when, amount, program=74, status=6, canceled=None, credits=
     return (gid, vanid, D(when), Decimal(amount), program, status, name, canceled, credits)
 
 
+# Contacts built below are made up for the tests: invented names, ids and tags.
 def contact(vanid, first="ann", last="lee", org=None, addresses=None, codes=()):
     return (vanid, first, last, org, None, None, D("2015-01-01"), addresses,
             [(c, D("2019-01-01")) for c in codes])

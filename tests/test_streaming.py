@@ -13,7 +13,7 @@ def D(s):
     return datetime.fromisoformat(s)
 
 
-def test_streams_match_reference_sql(spark, sf_dir, duck):
+def test_streams_match_duckdb_statements(spark, sf_dir, duck):
     assert_same_rows(replies.run_broadcast_replies_stream(spark, sf_dir), duck, messaging.BROADCAST_REPLY_STATS_SQL)
     assert_same_rows(volume.run_weekly_message_volume_stream(spark, sf_dir), duck, messaging.WEEKLY_MESSAGE_VOLUME_SQL)
     assert_same_rows(welcome.run_welcome_stream(spark, sf_dir), duck, welcome.WELCOME_STREAM_SQL)

@@ -25,7 +25,7 @@ def D(s):
     ("run_welcome_batch_backfill", "WELCOME_BATCH_BACKFILL_SQL"),
     ("run_welcome_batch_gaps", "WELCOME_BATCH_GAPS_SQL"),
 ])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_duckdb_statement(spark, sf_dir, duck, job, sql):
     assert_same_rows(getattr(welcome, job)(spark, sf_dir), duck, getattr(welcome, sql))
 
 
