@@ -150,3 +150,31 @@ def test_retention_counts(spark):
     assert rows[2019] == {"year": 2019, "donors": 2, "retained": 0, "new_donors": 2, "retention_rate": None}
     assert rows[2020] == {"year": 2020, "donors": 2, "retained": 1, "new_donors": 1, "retention_rate": 0.5}
     assert rows[2021] == {"year": 2021, "donors": 1, "retained": 0, "new_donors": 0, "retention_rate": 0.0}
+
+
+def python_proper_case(text):
+    """The casing rule written out in plain Python, one character at a time."""
+    if text is None:
+        return None
+    out, run = [], ""
+    for ch in text + "\0":
+        if ch.isalnum():
+            run += ch
+            continue
+        if run:
+            out.append(run[0].upper() + run[1:].lower())
+            run = ""
+        if ch != "\0":
+            out.append(ch)
+    return "".join(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_proper_case_matches_plain_python(spark, folder):
+    import os
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "contacts.parquet")
+    raw = spark.read.parquet(path).select("vanid", "firstname", "lastname")
+    cased = {r["vanid"]: (r["firstname"], r["lastname"]) for r in giving.contact_proper_names(raw).collect()}
+    for r in raw.collect():
+        assert cased[r["vanid"]] == (python_proper_case(r["firstname"]), python_proper_case(r["lastname"]))
