@@ -73,3 +73,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir, build):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert one == many and one
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: welcome.welcome_batch_backfill(*inputs(s, d, "contact_changes")),
+    lambda s, d: giving.first_gift_per_donor(*inputs(s, d, "contributions")),
+    lambda s, d: messaging.weekly_message_volume(*inputs(s, d, "text_messages")),
+])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(repr, rows_of_spark(job(spark, sf_dir))))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = sorted(map(repr, rows_of_spark(job(spark, sf_dir))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == local and utc
