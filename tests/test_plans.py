@@ -90,3 +90,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert utc == local and utc
+
+
+def test_command_line_runs_a_job(spark, sf_dir, tmp_path, capsys):
+    from supporter_analytics import cli
+
+    assert "donor_summary" in cli.job_names() and "relationship_load" not in cli.job_names()
+    out = str(tmp_path / "out")
+    assert cli.main(["email_standing_unsubscribes", sf_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", sf_dir])
