@@ -375,6 +375,12 @@ from contact_changes
 where {_WINDOW} and {_STRICT_DATE} = date '2021-08-20' and PhoneOptInStatus = 1
 """
 
+WELCOME_PAYLOAD_JSON_SQL = f"""
+select vanid, changed_at, to_json(struct_pack(phone_number := phone_number, campaign_id := campaign_id,
+  first_name := first_name, last_name := last_name, opt_in := opt_in, groups := groups)) as payload
+from ({WELCOME_OUTBOX_SQL})
+"""
+
 WELCOME_FUNNEL_COUNTS_SQL = f"""
 select count(*) as changed,
   count(case when {_STRICT_DATE} = date '2021-08-20' then 1 end) as created_today,

@@ -18,6 +18,7 @@ def D(s):
 @pytest.mark.parametrize("job,sql", [
     ("run_welcome_changes_window", "WELCOME_CHANGES_WINDOW_SQL"),
     ("run_welcome_outbox", "WELCOME_OUTBOX_SQL"),
+    ("run_welcome_payload_json", "WELCOME_PAYLOAD_JSON_SQL"),
     ("run_welcome_funnel_counts", "WELCOME_FUNNEL_COUNTS_SQL"),
     ("run_contact_export_validation", "CONTACT_EXPORT_VALIDATION_SQL"),
     ("run_welcome_once_per_contact", "WELCOME_ONCE_PER_CONTACT_SQL"),
