@@ -34,6 +34,26 @@ def start_welcome_stream(changes: DataFrame, outbox: str, checkpoint: str,
     return query
 
 
+def start_welcome_once_stream(changes: DataFrame, outbox: str, checkpoint: str,
+                              until_drained: bool = True) -> StreamingQuery:
+    """Like ``start_welcome_stream``, but each contact is emitted at most once.
+
+    The stream deduplicates qualifying changes on the contact id in Spark's
+    state store (checkpointed with the query), so later changes of a
+    contact already welcomed, in the same or any later batch, and after a
+    restart, emit nothing. The state holds one key per welcomed contact and
+    is kept without a watermark, because a welcome must never repeat.
+    """
+    first_seen = qualifying_changes(changes).dropDuplicates(["VanID"])
+    writer = (to_payloads(first_seen).writeStream.format("parquet").outputMode("append")
+              .option("path", outbox).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if until_drained:
+        query.awaitTermination()
+    return query
+
+
 def run_welcome_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the change table into an outbox, drain it and return the outbox."""
     state_dir = state_dir or new_run_dir(spark, "welcome_stream")

@@ -86,3 +86,26 @@ def test_welcome_stream_restart_emits_nothing_twice(spark, tmp_path):
 def test_file_stream_reads_named_table(spark, sf_dir):
     stream = file_stream(spark, sf_dir, TEXT_MESSAGES, glob="text_messages.parquet")
     assert stream.isStreaming and stream.columns == TEXT_MESSAGES.fieldNames()
+
+
+def test_welcome_once_stream_never_repeats_a_contact(spark, tmp_path):
+    feed = str(tmp_path / "changes")
+    os.makedirs(feed)
+    # made-up changes of invented contacts: contact 1 qualifies three times
+    first = [(1, "A", None, "555", 1.0, "2021-08-02", D("2021-08-02 10:00"), False),
+             (1, "A", None, "556", 1.0, "2021-08-02", D("2021-08-02 11:00"), False),
+             (2, None, "B", None, 1.0, "2021-08-02", D("2021-08-02 12:00"), False)]
+    later = [(1, "A", "C", "557", 1.0, "2021-08-03", D("2021-08-03 09:00"), False),
+             (3, "D", "E", "558", 1.0, "2021-08-03", D("2021-08-03 10:00"), False)]
+    write_batch(spark, feed, 0, first, CONTACT_CHANGES)
+
+    def source():
+        return spark.readStream.schema(CONTACT_CHANGES).option("recursiveFileLookup", "true").parquet(feed)
+
+    out, ckpt = str(tmp_path / "outbox"), str(tmp_path / "ckpt")
+    welcome.start_welcome_once_stream(source(), out, ckpt)
+    write_batch(spark, feed, 1, later, CONTACT_CHANGES)
+    welcome.start_welcome_once_stream(source(), out, ckpt)
+    welcome.start_welcome_once_stream(source(), out, ckpt)
+    got = sorted(r["vanid"] for r in spark.read.parquet(out).collect())
+    assert got == [1, 2, 3]
