@@ -79,3 +79,30 @@ def test_latest_element_prefers_undated_then_newest(spark, entries):
     undated = [e for e in arr if e["datemodified"] is None]
     pool = undated or [e for e in arr if e["datemodified"] == max(x["datemodified"] for x in arr)]
     assert got["datemodified"] == pool[0]["datemodified"] and got["city"] == max(e["city"] for e in pool)
+
+
+def python_strict_bigint(text):
+    """Plain-Python statement of the id rule: optional sign and ASCII digits,
+    white space around allowed, within the bigint range."""
+    if text is None:
+        return None
+    core = text.strip(" \t\n\r\f\v")
+    body = core[1:] if core[:1] in "+-" else core
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(core)
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet=" \t+-0123456789.a#/N", max_size=8),
+    st.integers(-(2 ** 64), 2 ** 64).map(str),
+), min_size=1, max_size=20))
+def test_strict_bigint_matches_plain_python(spark, texts):
+    from supporter_analytics.functions.rules import strict_bigint
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r["i"]: r["v"] for r in df.select("i", strict_bigint("s").alias("v")).collect()}
+    assert got == {i: python_strict_bigint(t) for i, t in enumerate(texts)}
