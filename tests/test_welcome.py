@@ -135,3 +135,16 @@ def test_send_job_logs_each_answer_once(spark, tmp_path):
     assert stored.count() == 2
     welcome.run_welcome_send(spark, outbox, service, log, run_dir=str(tmp_path / "run2"))
     assert sorted(r["status"] for r in spark.read.parquet(log).collect()) == [201, 201, 422, 422]
+
+
+def test_sent_log_merged_in_parts_equals_one_merge(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    changes = read_table(spark, sf_dir, "contact_changes")
+    cut = F.lit("2021-08-15 00:00:00").cast("timestamp_ntz")
+    parts = str(tmp_path / "parts")
+    welcome.upsert_sent_log(spark, changes.where(F.col("changed_at") < cut), parts)
+    in_parts = welcome.upsert_sent_log(spark, changes.where(F.col("changed_at") >= cut), parts)
+    at_once = welcome.upsert_sent_log(spark, changes, str(tmp_path / "once"))
+    assert sorted(map(repr, in_parts.collect())) == sorted(map(repr, at_once.collect()))
+    assert in_parts.count() > 0
