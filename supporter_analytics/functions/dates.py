@@ -94,11 +94,12 @@ def in_trailing_window(col: Column | str, as_of: TimeLike, lookback: timedelta)
 
 
 def strict_iso_date(col: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd`` strictly: four-digit year, two-digit month and day,
-    a real calendar date and nothing else (no spaces). Otherwise NULL."""
+    """Parse ``yyyy-MM-dd`` strictly: four-digit year (0001 to 9999), two-digit
+    month and day, a real calendar date and nothing else (no spaces).
+    Otherwise NULL."""
     col = F.col(col) if isinstance(col, str) else col
     return F.when(
-        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        col.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.try_to_date(col, "yyyy-MM-dd"),
     )
 

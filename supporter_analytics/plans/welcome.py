@@ -359,7 +359,7 @@ def run_welcome_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 
-_STRICT_DATE = ("case when regexp_full_match(DateCreated, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+_STRICT_DATE = ("case when regexp_full_match(DateCreated, '[0-9]{4}-[0-9]{2}-[0-9]{2}') and left(DateCreated, 4) <> '0000' "
                 "then try_strptime(DateCreated, '%Y-%m-%d')::date end")
 
 _WINDOW = ("changed_at > timestamp '2021-08-20 12:00:00' and changed_at <= timestamp '2021-08-20 16:00:00' "

@@ -70,6 +70,6 @@ select VanID as vanid, changed_at, Phone as phone_number, '4101' as campaign_id,
   [{'name': 'EA API Member'}] as groups
 from contact_changes
 where not changed_by_self and PhoneOptInStatus = 1
-  and case when regexp_full_match(DateCreated, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  and case when regexp_full_match(DateCreated, '[0-9]{4}-[0-9]{2}-[0-9]{2}') and left(DateCreated, 4) <> '0000'
       then try_strptime(DateCreated, '%Y-%m-%d')::date end = cast(changed_at as date)
 """

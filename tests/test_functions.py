@@ -18,6 +18,7 @@ from supporter_analytics.functions.rules import delivery_failed, designation, st
     ("2021-08-01", date(2021, 8, 1)), ("2020-02-29", date(2020, 2, 29)), ("2021-02-29", None),
     ("2021-13-01", None), ("2021-8-3", None), ("08/14/2021", None), (" 2021-08-01", None),
     ("2021-08-01 ", None), ("", None), ("N/A", None), (None, None), ("20210-8-01", None),
+    ("0000-01-01", None), ("0001-01-01", date(1, 1, 1)), ("9999-12-31", date(9999, 12, 31)),
 ])
 def test_strict_iso_date(spark, text, expected):
     row = spark.createDataFrame([(text,)], "d string").select(strict_iso_date("d").alias("v")).first()

@@ -106,3 +106,53 @@ def test_strict_bigint_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     got = {r["i"]: r["v"] for r in df.select("i", strict_bigint("s").alias("v")).collect()}
     assert got == {i: python_strict_bigint(t) for i, t in enumerate(texts)}
+
+
+@SETTINGS
+@given(names=st.lists(st.one_of(st.none(), st.text(alphabet="abcXYZ éÉñÑöÖíÍ-'.019\t", max_size=12)),
+                      min_size=1, max_size=15))
+def test_proper_case_matches_plain_python_rule(spark, names):
+    from supporter_analytics.functions.text import proper_case
+
+    def rule(text):
+        if text is None:
+            return None
+        out, run = [], ""
+        for ch in text + "\0":
+            if ch.isalnum():
+                run += ch
+                continue
+            if run:
+                out.append(run[0].upper() + run[1:].lower())
+                run = ""
+            if ch != "\0":
+                out.append(ch)
+        return "".join(out)
+
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = {r["i"]: r["v"] for r in df.select("i", proper_case("n").alias("v")).collect()}
+    assert got == {i: rule(n) for i, n in enumerate(names)}
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(
+    st.none(),
+    st.dates(min_value=date(1900, 1, 1), max_value=date(2100, 12, 31)).map(lambda d: d.isoformat()),
+    st.text(alphabet="0123456789-/ ", max_size=11),
+), min_size=1, max_size=20))
+def test_strict_iso_date_matches_python(spark, texts):
+    import re
+
+    from supporter_analytics.functions.dates import strict_iso_date
+
+    def rule(text):
+        if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+            return None
+        try:
+            return datetime.strptime(text, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r["i"]: r["v"] for r in df.select("i", strict_iso_date("s").alias("v")).collect()}
+    assert got == {i: rule(t) for i, t in enumerate(texts)}
