@@ -1,5 +1,6 @@
 import json
 import os
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -148,3 +149,33 @@ def test_sent_log_merged_in_parts_equals_one_merge(spark, sf_dir, tmp_path):
     at_once = welcome.upsert_sent_log(spark, changes, str(tmp_path / "once"))
     assert sorted(map(repr, in_parts.collect())) == sorted(map(repr, at_once.collect()))
     assert in_parts.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schedule_replay_matches_run_by_run_brute_force(spark, folder):
+    import re
+    from datetime import timedelta
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    changes = read_table(spark, path, "contact_changes")
+    got = Counter(tuple(r) for r in welcome.welcome_batch_backfill(changes).collect())
+
+    def strict(text):
+        if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text) or text.startswith("0000"):
+            return None
+        try:
+            return datetime.strptime(text, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+
+    rows = changes.collect()
+    expected = Counter()
+    run = D("2021-08-01 04:00")
+    while run <= D("2021-09-01 00:00"):
+        for r in rows:
+            if (run - timedelta(hours=4) < r["changed_at"] <= run and not r["changed_by_self"]
+                    and r["PhoneOptInStatus"] == 1.0 and strict(r["DateCreated"]) == run.date()):
+                expected[(run, r["VanID"], r["changed_at"], r["Phone"], r["FirstName"] or "Friend",
+                          r["LastName"] or "Friend")] += 1
+        run += timedelta(hours=4)
+    assert got == expected and sum(got.values()) > 0
