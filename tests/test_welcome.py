@@ -179,3 +179,13 @@ def test_schedule_replay_matches_run_by_run_brute_force(spark, folder):
                           r["LastName"] or "Friend")] += 1
         run += timedelta(hours=4)
     assert got == expected and sum(got.values()) > 0
+
+    qualifying = {}
+    for r in rows:
+        if (not r["changed_by_self"] and r["PhoneOptInStatus"] == 1.0
+                and strict(r["DateCreated"]) == r["changed_at"].date()):
+            first = qualifying.get(r["VanID"])
+            qualifying[r["VanID"]] = r["changed_at"] if first is None else min(first, r["changed_at"])
+    selected = {key[1] for key in expected}
+    gaps = {v: t for v, t in qualifying.items() if v not in selected}
+    assert {r["vanid"]: r["first_qualifying_at"] for r in welcome.welcome_batch_gaps(changes).collect()} == gaps
