@@ -3,8 +3,9 @@
     python -m supporter_analytics.cli donor_summary /data/tables --output /data/out/donor_summary
     spark-submit --py-files supporter_analytics.whl supporter_analytics/cli.py donor_summary ...
 
-The job name is the name of a ``run_<job>`` function in one of the plan
-modules; it reads the input tables from the given folder. With ``--output``
+The job name is the name of a ``run_<job>`` function in one of the plan or
+streaming modules (streams run until the available input is drained); it
+reads the input tables from the given folder. With ``--output``
 the result is written there as parquet, otherwise its row count is printed.
 """
 
@@ -15,12 +16,18 @@ import sys
 
 from supporter_analytics.plans import attendance, giving, growth, messaging, relationships, welcome
 from supporter_analytics.session import build_session
+from supporter_analytics.streaming import replies, volume
+from supporter_analytics.streaming import welcome as welcome_stream
 
-PLAN_MODULES = (attendance, giving, growth, messaging, relationships, welcome)
+JOB_MODULES = (attendance, giving, growth, messaging, relationships, welcome, replies, volume, welcome_stream)
+
+
+# Jobs that need more than a tables folder (a client, logs or a stream source).
+EXCLUDED = ("run_relationship_load", "run_welcome_send", "run_reply_stream", "run_volume_stream")
 
 
 def find_job(name: str):
-    for module in PLAN_MODULES:
+    for module in JOB_MODULES:
         job = getattr(module, f"run_{name}", None)
         if callable(job):
             return job
@@ -28,8 +35,8 @@ def find_job(name: str):
 
 
 def job_names() -> list[str]:
-    return sorted(n[len("run_"):] for m in PLAN_MODULES for n in dir(m)
-                  if n.startswith("run_") and n not in ("run_relationship_load", "run_welcome_send"))
+    return sorted(n[len("run_"):] for m in JOB_MODULES for n in dir(m)
+                  if n.startswith("run_") and n not in EXCLUDED)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -96,6 +96,7 @@ def test_command_line_runs_a_job(spark, sf_dir, tmp_path, capsys):
     from supporter_analytics import cli
 
     assert "donor_summary" in cli.job_names() and "relationship_load" not in cli.job_names()
+    assert "welcome_stream" in cli.job_names() and "reply_stream" not in cli.job_names()
     out = str(tmp_path / "out")
     assert cli.main(["email_standing_unsubscribes", sf_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
