@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -36,7 +37,14 @@ from supporter_analytics.functions.text import or_friend
 from supporter_analytics.operators.outcomes import apply_with_outcome, store_outcomes
 from supporter_analytics.operators.ranking import earliest_per_key
 from supporter_analytics.session import new_run_dir
-from supporter_analytics.sources.sinks import append_log, latest_version, read_version, write_report, write_version
+from supporter_analytics.sources.sinks import (
+    append_log,
+    latest_version,
+    nothing_stored,
+    read_version,
+    write_report,
+    write_version,
+)
 from supporter_analytics.sources.tables import read_table
 
 AS_OF = datetime(2021, 8, 20, 16)
@@ -322,8 +330,8 @@ def run_welcome_once_per_contact(spark: SparkSession, tables_dir: str, sent_log:
     sent_log = sent_log or f"{new_run_dir(spark, 'welcome_once_per_contact')}/sent_log"
     try:
         sent = spark.read.parquet(sent_log)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+    except AnalysisException as exc:
+        if not nothing_stored(exc):
             raise
         sent = None
     emitted = welcome_once_per_contact(_changes(spark, tables_dir), sent)

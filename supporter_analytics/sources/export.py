@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from supporter_analytics.schemas import CONTACT_CHANGES
+from supporter_analytics.sources.sinks import nothing_stored
 from supporter_analytics.sources.tables import conform
 
-_NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
-
-
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, glob: str = "*.csv") -> DataFrame:
     """Read all CSV files under ``path`` by header and cast them to ``schema``."""
     try:
@@ -33,7 +31,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, glob: st
             .csv(path)
         )
     except AnalysisException as exc:
-        if any(tag in str(exc) for tag in _NO_FILES):
+        if nothing_stored(exc):
             return spark.createDataFrame([], schema)
         raise
     if not raw.columns:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +18,14 @@ from pyspark.sql.types import StructType
 _VERSION_DIR = re.compile(r"/version=(\d+)/")
 
 
+_NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def nothing_stored(exc: Exception) -> bool:
+    """The read failed because nothing has been written at the path yet."""
+    return isinstance(exc, AnalysisException) and exc.getCondition() in _NOTHING_STORED
+
+
 def write_report(df: DataFrame, path: str, order: Sequence | None = None) -> DataFrame:
     """Write a report table (sorted when ``order`` is given) and return it as stored.
 
@@ -45,8 +54,8 @@ def read_log(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a log written by ``append_log``, merging schemas across appends."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as exc:
-        if schema is not None and "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if schema is not None and nothing_stored(exc):
             return spark.createDataFrame([], schema)
         raise
 
@@ -63,8 +72,8 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     """
     try:
         files = spark.read.parquet(root).inputFiles()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if nothing_stored(exc):
             return None
         raise
     versions = [int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m]

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from supporter_analytics.sources.sinks import nothing_stored
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def read_partials(spark: SparkSession, table: str, schema: StructType) -> DataFr
     """All stored partials (without the batch id), or none before the first batch."""
     try:
         return spark.read.parquet(table).drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if nothing_stored(exc):
             return spark.createDataFrame([], schema)
         raise
