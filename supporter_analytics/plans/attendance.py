@@ -114,10 +114,12 @@ def run_weekly_event_attendance(spark: SparkSession, tables_dir: str, output: st
 
 
 def run_completed_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed status entries of the main committee's live signups and events, with role and week."""
     return completed_signups(*_inputs(spark, tables_dir))
 
 
 def run_weekly_event_attendance_by_committee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly completed attendances by role for every committee name as stored."""
     return weekly_event_attendance_by_committee(*_inputs(spark, tables_dir))
 
 

@@ -483,38 +483,47 @@ def _p(spark, d):
 
 
 def run_gift_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct ledger of valid gifts and live soft credits."""
     return gift_ledger(_c(spark, tables_dir))
 
 
 def run_valid_gifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled gifts that were not cancelled."""
     return valid_gifts(_c(spark, tables_dir))
 
 
 def run_valid_soft_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live soft credits of valid gifts."""
     return valid_soft_credits(_c(spark, tables_dir))
 
 
 def run_donor_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger sums per donor by period and program, as of 2021-09-01, before any threshold."""
     return donor_period_totals(gift_ledger(_c(spark, tables_dir)))
 
 
 def run_donor_most_recent_gift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest ledger gift date per donor."""
     return donor_most_recent_gift(gift_ledger(_c(spark, tables_dir)))
 
 
 def run_donor_latest_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contact's most recently modified address."""
     return donor_latest_address(_p(spark, tables_dir))
 
 
 def run_donor_code_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three activist-code flags of every contact holding one."""
     return donor_code_flags(_p(spark, tables_dir))
 
 
 def run_donor_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest-priority donor tier of every contact holding one."""
     return donor_tier(_p(spark, tables_dir))
 
 
 def run_contact_proper_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contact's first and last name in report casing."""
     return contact_proper_names(_p(spark, tables_dir))
 
 
@@ -526,46 +535,57 @@ def run_donor_summary(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def run_donor_summary_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The donor summary with the original flag fan-out (as of 2021-09-01, threshold 250)."""
     return donor_summary_as_written(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_gift_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Program designation of every gift."""
     return gift_designations(_c(spark, tables_dir))
 
 
 def run_first_gift_per_donor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donor's earliest gift over all history, with its week."""
     return first_gift_per_donor(_c(spark, tables_dir))
 
 
 def run_first_gift_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donor's earliest gift from 2021-01-01 to 2021-09-01."""
     return first_gift_since(_c(spark, tables_dir))
 
 
 def run_major_donor_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors whose 2020 gifts reach 250."""
     return major_donor_cohort(_c(spark, tables_dir))
 
 
 def run_first_time_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-time donors of the calendar week of 2021-08-18 12:00."""
     return first_time_donors(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_first_time_donors_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every weekly first-time donor report at once."""
     return first_time_donors_backfill(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_renewing_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2020 major donors whose first 2021 gift falls in the week of 2021-01-20 12:00."""
     return renewing_donors(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_renewing_donors_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 2020 major donor's first gift from 2021-01-01 to 2021-09-01, with its week."""
     return renewing_donors_backfill(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_lapsed_major_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2020 major donors with no gift from 2021-01-01 to 2021-09-01."""
     return lapsed_major_donors(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
 def run_donor_retention_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger donors per calendar year with retained and first-time counts."""
     return donor_retention_by_year(gift_ledger(_c(spark, tables_dir)))
 
 

@@ -155,10 +155,12 @@ def run_email_list_growth(spark: SparkSession, tables_dir: str, output: str | No
 
 
 def run_email_list_growth_by_committee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily e-mail list growth and running size of every committee."""
     return email_list_growth_by_committee(read_table(spark, tables_dir, "email_subscriptions"))
 
 
 def run_email_standing_unsubscribes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions, standing unsubscribes and list size per committee."""
     return email_standing_unsubscribes(read_table(spark, tables_dir, "email_subscriptions"))
 
 
@@ -170,14 +172,17 @@ def run_sms_list_growth(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def run_sms_list_running_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main campaign's daily text-list change with its running size."""
     return sms_list_running_size(read_table(spark, tables_dir, "text_members"))
 
 
 def run_sms_list_growth_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main campaign's daily text-list series for members of segment 11."""
     return sms_list_growth_by_segment(read_table(spark, tables_dir, "text_members"))
 
 
 def run_sms_list_growth_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily text-list opt-ins, opt-outs and net change of every campaign."""
     return sms_list_growth_by_campaign(read_table(spark, tables_dir, "text_members"))
 
 

@@ -136,6 +136,7 @@ def read_relationship_input(spark: SparkSession, url: str, table: str, row_id: s
 
 
 def run_clean_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spreadsheet edge list filtered and converted to integer ids."""
     return clean_relationship_edges(read_table(spark, tables_dir, "relationship_input"))
 
 

@@ -295,6 +295,7 @@ def _changes(spark, d):
 
 
 def run_welcome_changes_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of the 4 hours before 2021-08-20 16:00, without the job's own."""
     return changes_window(_changes(spark, tables_dir))
 
 
@@ -306,10 +307,12 @@ def run_welcome_outbox(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def run_welcome_payload_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON payloads of the run at 2021-08-20 16:00."""
     return payload_json(welcome_outbox(_changes(spark, tables_dir)))
 
 
 def run_welcome_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each stage of the run at 2021-08-20 16:00."""
     return welcome_funnel_counts(_changes(spark, tables_dir))
 
 
@@ -343,6 +346,7 @@ def run_welcome_once_per_contact(spark: SparkSession, tables_dir: str, sent_log:
 
 
 def run_welcome_sent_log_upsert(spark: SparkSession, tables_dir: str, log_root: str | None = None) -> DataFrame:
+    """Merge every qualifying change into a new sent log and return it."""
     log_root = log_root or f"{new_run_dir(spark, 'welcome_sent_log')}/log"
     return upsert_sent_log(spark, _changes(spark, tables_dir), log_root)
 
@@ -360,6 +364,7 @@ def run_welcome_batch_backfill(spark: SparkSession, tables_dir: str, output: str
 
 
 def run_welcome_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New opted-in contacts that no scheduled 4-hourly run of August 2021 would welcome."""
     return welcome_batch_gaps(_changes(spark, tables_dir))
 
 

@@ -54,11 +54,13 @@ def weekly_volume(partials: DataFrame) -> DataFrame:
 
 def run_volume_stream(spark: SparkSession, source: DataFrame, state_dir: str, since=SINCE,
                       until_drained: bool = True) -> DataFrame:
+    """Process the feed into ``state_dir`` (increments and checkpoint); return the weekly volume."""
     write_partials(first_seen_ids(source, since), weekly_partials, f"{state_dir}/partials",
                    f"{state_dir}/checkpoint", until_drained)
     return weekly_volume(read_partials(spark, f"{state_dir}/partials", PARTIALS))
 
 
 def run_weekly_message_volume_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Read the text table as a stream, drain it and return the weekly volume."""
     source = file_stream(spark, tables_dir, TEXT_MESSAGES, glob="text_messages.parquet")
     return run_volume_stream(spark, source, state_dir or new_run_dir(spark, "weekly_message_volume_stream"))
