@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from supporter_analytics.plans import giving
 from supporter_analytics.schemas import CONTACTS, CONTRIBUTIONS
@@ -178,3 +179,19 @@ def test_proper_case_matches_plain_python(spark, folder):
     cased = {r["vanid"]: (r["firstname"], r["lastname"]) for r in giving.contact_proper_names(raw).collect()}
     for r in raw.collect():
         assert cased[r["vanid"]] == (python_proper_case(r["firstname"]), python_proper_case(r["lastname"]))
+
+
+def test_backfill_week_equals_weekly_report(spark, sf_dir):
+    from datetime import timedelta
+
+    from supporter_analytics.functions.dates import ntz
+
+    gifts = spark.read.parquet(f"{sf_dir}/contributions.parquet")
+    contacts = spark.read.parquet(f"{sf_dir}/contacts.parquet")
+    backfill = giving.first_time_donors_backfill(gifts, contacts).cache()
+    weeks = [r["week"] for r in backfill.groupBy("week").count().orderBy(F.desc("count")).limit(3).collect()]
+    for monday in weeks:
+        report = giving.first_time_donors(gifts, contacts, as_of=monday + timedelta(days=3, hours=12))
+        one_week = backfill.where(F.col("week") == ntz(monday))
+        assert sorted(map(repr, report.collect())) == sorted(map(repr, one_week.collect()))
+    backfill.unpersist()
