@@ -13,14 +13,16 @@ nothing is shuffled, and a lost task is simply run again.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -34,39 +36,64 @@ CLASSES = 32
 DEPTH = 4
 # Pieces of text whose ids a task keeps; beyond that it starts afresh.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 40
+# Texts that are tokenized together.
+TOGETHER = 2048
+
+SPECIAL = "<|endoftext|>"
+# How the vocabulary splits a text before it joins bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Ids:
-    """Token ids of whole texts.
+    """Token ids of whole texts by a byte-level vocabulary.
 
-    The byte-level tokenizer never joins characters across the blank before a
-    word, so a text with single blanks is put together from its words, and each
-    word is tokenized once. Other texts go to the tokenizer as they are.
+    The vocabulary never joins characters across the blank before a word. So a
+    text without runs of blanks is put together from its words, and each
+    different word is tokenized once. Other texts are tokenized as they are.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         self.known: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text, then the end token."""
-        if "  " in text or " \n" in text or not text.isprintable() and not text.replace("\n", "").isprintable():
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array([*ids, END], np.uint32)
-        head, *rest = text.split(" ")
-        pieces = [head, *(" " + word for word in rest)]
+    def _encode(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all") if SPECIAL in text else self.encoding.encode_ordinary(text)
+
+    def _of_word(self, word: str) -> list[int]:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self._encode(word)
+            if len(word) <= LONGEST_REMEMBERED:
+                self.known[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text, then the end token."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        unseen = list({p for p in pieces if p not in self.known})
-        for piece, found in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False)):
-            self.known[piece] = found.ids
-        ids: list[int] = []
-        for piece in pieces:
-            ids += self.known[piece]
-        ids.append(END)
-        return np.array(ids, np.uint32)
+        odd = pc.match_substring_regex(texts, r" \s").to_pylist()
+        split = pc.split_pattern(texts, " ")
+        first_word = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        # Two codes for each word: at the start of a text, and behind a blank.
+        codes = coded.indices.to_numpy() * 2 + 1
+        codes[first_word[:-1] - first_word[0]] -= 1
+        used, codes = np.unique(codes, return_inverse=True)
+        words = coded.dictionary.to_pylist()
+        found = [self._of_word(" " + words[c >> 1] if c & 1 else words[c >> 1]) for c in used.tolist()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        begin, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(sizes[codes])])
+        ids = ids[np.repeat(begin[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])]
+        bounds = ends[first_word - first_word[0]]
+        for i, is_odd in enumerate(odd):
+            own = self._encode(texts[i].as_py()) if is_odd else ids[bounds[i] : bounds[i + 1]]
+            yield np.append(own, END).astype(np.uint32)
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray, most_steps: int = 500) -> np.ndarray:
@@ -174,11 +201,11 @@ def _pack_block(lengths: list[int], window: int) -> Iterator[tuple[int, int, int
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = 1024, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, window: int = 1024, with_ids: bool = True) -> DataFrame:
     """Tokenize ``text`` and pack all documents into sequences of at most ``window`` tokens.
 
-    ``tokenizer_file`` is a byte-level tokenizer for the ``tokenizers`` library,
-    by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    ``vocabulary_file`` has the ranks of a byte-level vocabulary, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     A document is its ids and an end token; a null text is empty and has only
     that. Returns one row for each piece of a document: ``doc_id``, ``start``
     (ids of the document before it), ``length``, ``ids_crc32`` (of the ids as
@@ -186,7 +213,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     ``offset`` and, if asked for, ``ids``. Every id lies in one piece. Rows that
     share an id are packed as separate documents. An empty table gives no rows.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     schema = extended(docs.schema["doc_id"], PIECE + ", ids array<int>" * with_ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,13 +242,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         tokens = 0
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                names.append(name)
-                ids.append(tokenizer.encode(text or ""))
-                tokens += len(ids[-1])
-                if tokens >= BLOCK_TOKENS:
-                    yield packed()
-                    tokens = 0
+            for first in range(0, len(batch), TOGETHER):
+                rows = batch.slice(first, TOGETHER)
+                texts = rows.column("text").fill_null("")
+                for name, found in zip(rows.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+                    names.append(name)
+                    ids.append(found)
+                    tokens += len(found)
+                    if tokens >= BLOCK_TOKENS:
+                        yield packed()
+                        tokens = 0
         if names:
             yield packed()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supporter_analytics.llm import language_id, license_scan, packing, personal_data, source_mix, toxicity
+from supporter_analytics.llm import language_id, license_scan, packing, personal_data, source_mix, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long")
     counts = {f"n_{kind}": of_kind(kind) for kind in personal_data.KINDS}
     return tagged.withColumns(counts | {"base_sha256": F.sha2(listed(by_rule), 256)}).withColumn("spans", listed(F.col("spans")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur anywhere else."""
+    cleaned = substring_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
