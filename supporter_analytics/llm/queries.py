@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supporter_analytics.llm import language_id, license_scan, packing, personal_data, source_mix, substring_dedup, toxicity
+from supporter_analytics.llm import (
+    jaccard_join,
+    language_id,
+    license_scan,
+    packing,
+    personal_data,
+    source_mix,
+    substring_dedup,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +90,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words that occur anywhere else."""
     cleaned = substring_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more between sets of four-word n-grams."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), size=4, similarity=0.85)
