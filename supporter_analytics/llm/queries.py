@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supporter_analytics.llm import (
+    embedding_join,
     jaccard_join,
     language_id,
     license_scan,
@@ -17,6 +18,7 @@ from supporter_analytics.llm import (
     source_mix,
     substring_dedup,
     toxicity,
+    vector_search,
 )
 
 
@@ -95,3 +97,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more between sets of four-word n-grams."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"), size=4, similarity=0.85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, linked and grouped."""
+    return embedding_join.near_duplicates(_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
