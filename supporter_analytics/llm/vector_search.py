@@ -188,7 +188,7 @@ def _search(count: int, width: int):
     return search
 
 
-def nearest_vectors(embeddings: DataFrame, queries: DataFrame, count: int = 20, width: int = 128) -> DataFrame:
+def nearest_vectors(embeddings: DataFrame, queries: DataFrame, count: int = 20, width: int = 256) -> DataFrame:
     """The ``count`` vectors with the largest inner product for each query, except the query itself.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
