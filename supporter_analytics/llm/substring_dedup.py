@@ -159,8 +159,8 @@ def _build_subtrees(length: int):
                 row, start, end = row[first], start[first], start[last]
             else:
                 end = start
-            names = group.column("_row").to_numpy()[row]
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["_row", "first", "last"])
+            names = group.column("_row").combine_chunks().take(pa.array(row, pa.int64()))
+            return pa.RecordBatch.from_arrays([names, pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["_row", "first", "last"])
 
         for batch in batches:
             prefix = batch.column("prefix").to_numpy()
@@ -208,8 +208,9 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     empty or short text loses nothing by itself, and a repeated row is a copy
     like any other. ``length`` must be at least 9.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_row", F.xxhash64("doc_id", "text"))
-    filed = docs.select("_row", "text").mapInArrow(_prefixes(length), "_row long, prefix long")
+    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_row", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
+    row = "_row struct<a: bigint, b: int>"
+    filed = docs.select("_row", "text").mapInArrow(_prefixes(length), f"{row}, prefix long")
     counts = filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     large = F.col("n") > LARGEST_GROUP
     lists = filed.join(counts, "prefix").groupBy("_row").agg(
@@ -218,14 +219,15 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     listed = docs.join(lists, "_row")
     small = (
         listed.where(F.size("small") > 0)
-        .mapInArrow(_suffixes(length), "_row long, prefix long, start long, words binary")
+        .mapInArrow(_suffixes(length), f"{row}, prefix long, start long, words binary")
         .repartition("prefix")
         .sortWithinPartitions("prefix")
-        .mapInArrow(_build_subtrees(length), "_row long, first long, last long")
+        .mapInArrow(_build_subtrees(length), f"{row}, first long, last long")
     )
-    full = listed.where(F.size("large") > 0).mapInArrow(_full_prefixes(length), "_row long, start long, full long, check long")
+    full = listed.where(F.size("large") > 0).mapInArrow(_full_prefixes(length), f"{row}, start long, full long, check long")
+    # Copies of a text have the same hash in _row: all of them count, but one of them is enough to look up.
     often = full.groupBy("full", "check").agg(F.count("*").alias("n")).where("n > 1")
-    counted = full.join(often, ["full", "check"]).select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
+    counted = full.distinct().join(often, ["full", "check"]).select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
     ranges = small.union(counted).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = extended(docs.drop("_row").schema, "n_words long, n_removed long, kept_text string")
     return docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema)
