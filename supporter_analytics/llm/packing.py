@@ -30,15 +30,15 @@ from supporter_analytics.llm.storage import extended
 
 END = 0
 # A block of documents is packed when it has this many tokens.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 CLASSES = 32
 # Most documents in one sequence of the plan.
 DEPTH = 4
 # Pieces of text whose ids a task keeps; beyond that it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 40
 # Texts that are tokenized together.
-TOGETHER = 2048
+TOGETHER = 1024
 
 SPECIAL = "<|endoftext|>"
 # How the vocabulary splits a text before it joins bytes.

@@ -70,8 +70,8 @@ def _prefixes(length: int):
                 if len(start):
                     text = words.text_of_word()[start]
                     first, _ = _runs(text, place)
-                    rowid = rows.column("_row").take(pa.array(text[first]))
-                    yield pa.RecordBatch.from_arrays([rowid, pa.array(W.signed(prefix[first]))], ["_row", "prefix"])
+                    own = [rows.column(name).take(pa.array(text[first])) for name in ("_row", "doc_id")]
+                    yield pa.RecordBatch.from_arrays([*own, pa.array(W.signed(prefix[first]))], ["_row", "doc_id", "prefix"])
 
     return find
 
@@ -210,13 +210,17 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_row", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
     row = "_row struct<a: bigint, b: int>"
-    filed = docs.select("_row", "text").mapInArrow(_prefixes(length), f"{row}, prefix long")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    filed = docs.select("_row", "doc_id", "text").mapInArrow(_prefixes(length), f"{row}, doc_id {doc_id}, prefix long")
     counts = filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     large = F.col("n") > LARGEST_GROUP
     lists = filed.join(counts, "prefix").groupBy("_row").agg(
-        F.collect_set(F.when(~large, F.col("prefix"))).alias("small"), F.collect_set(F.when(large, F.col("prefix"))).alias("large")
+        F.collect_set(F.when(~large, F.col("prefix"))).alias("small"), F.collect_set(F.when(large, F.col("prefix"))).alias("large"),
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
     )
-    listed = docs.join(lists, "_row")
+    # A text with copies repeats from end to end, so one of them is enough to compare with other texts.
+    copied = lists.where("_first < _last").select("_row", F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last"))
+    listed = docs.join(lists, "_row").where("doc_id = _first").drop("_first", "_last")
     small = (
         listed.where(F.size("small") > 0)
         .mapInArrow(_suffixes(length), f"{row}, prefix long, start long, words binary")
@@ -225,9 +229,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         .mapInArrow(_build_subtrees(length), f"{row}, first long, last long")
     )
     full = listed.where(F.size("large") > 0).mapInArrow(_full_prefixes(length), f"{row}, start long, full long, check long")
-    # Copies of a text have the same hash in _row: all of them count, but one of them is enough to look up.
     often = full.groupBy("full", "check").agg(F.count("*").alias("n")).where("n > 1")
-    counted = full.distinct().join(often, ["full", "check"]).select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
-    ranges = small.union(counted).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
+    counted = full.join(often, ["full", "check"]).select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
+    ranges = small.union(counted).union(copied).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = extended(docs.drop("_row").schema, "n_words long, n_removed long, kept_text string")
     return docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema)
