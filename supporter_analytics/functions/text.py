@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of letters or digits of any script, or a run of anything else.
-_RUNS = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
+# A run of letters or digits of any script with their accents, or a run of anything else.
+_RUNS = r"([\p{L}\p{N}\p{M}]+|[^\p{L}\p{N}\p{M}]+)"
+# Capital and small i with a dot above as a separate character.
+_DOTTED = ("I\u0307", "i\u0307")
 
 
 def proper_case(col: Column | str) -> Column:
@@ -15,15 +17,18 @@ def proper_case(col: Column | str) -> Column:
     In each maximal run of letters and digits the first character is upper
     case and the rest lower case; every other character (white space,
     hyphens, apostrophes) is kept as it is, so ``mary-jane o'NEIL`` becomes
-    ``Mary-Jane O'Neil``. NULL stays NULL. Runs entirely on the JVM.
+    ``Mary-Jane O'Neil``. The name is put in capitals first, so the input's case
+    does not matter, also for letters whose capital is spelled otherwise (``ß``).
+    NULL stays NULL. Runs entirely on the JVM.
     """
     col = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
+    capitals = F.replace(F.upper(col), F.lit(_DOTTED[0]), F.lit("\u0130"))
+    runs = F.regexp_extract_all(capitals, F.lit(_RUNS), 1)
     cased = F.transform(
         runs,
         lambda run: F.when(
-            run.rlike(r"^[\p{L}\p{N}]"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
+            run.rlike(r"^[\p{L}\p{N}\p{M}]"),
+            F.concat(F.upper(F.substring(run, 1, 1)), F.replace(F.lower(F.substring(run, 2, 1 << 30)), F.lit(_DOTTED[1]), F.lit("i"))),
         ).otherwise(run),
     )
     return F.when(col.isNotNull(), F.array_join(cased, ""))

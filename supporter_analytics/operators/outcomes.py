@@ -34,7 +34,8 @@ def apply_with_outcome(
 
     ``result`` is what the action returned (NULL when it raised); ``error``
     is the exception text cut to 999 characters (NULL when it returned).
-    ``partitions`` sets how many tasks call the outside system at once.
+    ``partitions`` sets how many tasks call the outside system at once; by
+    default one for each core, however the rows are stored.
     """
     arg_names = list(args)
     limit = ERROR_LIMIT
@@ -62,7 +63,7 @@ def apply_with_outcome(
                 names=list(batch.schema.names) + ["result", "error"],
             )
 
-    source = df.repartition(partitions) if partitions else df
+    source = df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
     return source.mapInArrow(run, schema)
 
 

@@ -190,25 +190,6 @@ def run_sms_list_growth_by_campaign(spark: SparkSession, tables_dir: str) -> Dat
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 
-EMAIL_LIST_GROWTH_SQL = """
-with subs as (
-  select cast(datecreated as date) as d, count(*) as n
-  from email_subscriptions where committeeid = 5120 group by 1
-), unsubs as (
-  select cast(dateunsubscribed as date) as d, count(*) as n
-  from email_subscriptions
-  where committeeid = 5120 and dateunsubscribed is not null and dateresubscribed is null
-  group by 1
-), base as (
-  select coalesce(s.d, u.d) as date, coalesce(s.n, 0) as subscribers, coalesce(u.n, 0) as unsubscribers
-  from subs s full outer join unsubs u on s.d = u.d
-)
-select date, cast(subscribers as bigint) as subscribers, cast(unsubscribers as bigint) as unsubscribers,
-  cast(sum(subscribers - unsubscribers) over (order by date rows between unbounded preceding and current row) as bigint)
-    as total_list_size
-from base order by date
-"""
-
 EMAIL_LIST_GROWTH_BY_COMMITTEE_SQL = """
 with subs as (
   select committeeid, cast(datecreated as date) as d, count(*) as n from email_subscriptions group by 1, 2
@@ -235,35 +216,6 @@ select committeeid, cast(count(*) as bigint) as subscriptions,
 from email_subscriptions group by committeeid
 """
 
-_SMS_SERIES_SQL = """
-with members as (
-  select * from text_members where campaign_id = 4101 {segment}
-), ins as (
-  select cast(created_at as date) as opted_in_date, count(*) as opted_in from members group by 1
-), outs as (
-  select coalesce(cast(opt_out_date as date), cast(updated_at as date)) as opt_out_date, count(*) as opted_out
-  from members where opt_in = false group by 1
-)
-select o.opt_out_date, cast(o.opted_out as bigint) as opted_out, i.opted_in_date,
-  cast(i.opted_in as bigint) as opted_in,
-  cast(coalesce(i.opted_in, 0) as bigint) as opt_ins, cast(coalesce(o.opted_out, 0) as bigint) as opt_outs,
-  coalesce(i.opted_in_date, o.opt_out_date) as date,
-  cast(coalesce(i.opted_in, 0) - coalesce(o.opted_out, 0) as bigint) as list_size
-from ins i full outer join outs o on i.opted_in_date = o.opt_out_date
-order by date nulls last
-"""
-
-SMS_LIST_GROWTH_SQL = _SMS_SERIES_SQL.format(segment="")
-
-SMS_LIST_GROWTH_BY_SEGMENT_SQL = _SMS_SERIES_SQL.format(segment="and list_contains(group_ids, 11)")
-
-SMS_LIST_RUNNING_SIZE_SQL = """
-with g as ({growth})
-select date, opt_ins, opt_outs, list_size,
-  cast(sum(list_size) over (order by date rows between unbounded preceding and current row) as bigint) as running_size
-from g where date is not null
-""".format(growth=SMS_LIST_GROWTH_SQL.replace("order by date nulls last", ""))
-
 SMS_LIST_GROWTH_BY_CAMPAIGN_SQL = """
 with ins as (
   select campaign_id, cast(created_at as date) as d, count(*) as n from text_members group by 1, 2

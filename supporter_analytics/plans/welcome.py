@@ -360,7 +360,7 @@ def run_welcome_batch_backfill(spark: SparkSession, tables_dir: str, output: str
     # run folder) while a run holding a large share of all changes is split
     # across several tasks by the sampled range bounds.
     labelled.repartitionByRange("run_at", "vanid", "changed_at").write.partitionBy("run").parquet(output)
-    return spark.read.parquet(output).drop("run")
+    return spark.read.schema(labelled.schema).parquet(output).drop("run")
 
 
 def run_welcome_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

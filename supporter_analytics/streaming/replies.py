@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from supporter_analytics.functions.rules import is_true
 from supporter_analytics.schemas import TEXT_MESSAGES
 from supporter_analytics.session import new_run_dir
-from supporter_analytics.streaming.sinks import file_stream, read_partials, write_partials
+from supporter_analytics.streaming.sinks import table_stream, read_partials, write_partials
 
 CAMPAIGN = 4101
 
@@ -84,5 +84,5 @@ def run_reply_stream(spark: SparkSession, source: DataFrame, state_dir: str, cam
 
 def run_broadcast_replies_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Read the text table as a stream, drain it and return the reply counts."""
-    source = file_stream(spark, tables_dir, TEXT_MESSAGES, glob="text_messages.parquet")
+    source = table_stream(spark, tables_dir, "text_messages", TEXT_MESSAGES)
     return run_reply_stream(spark, source, state_dir or new_run_dir(spark, "broadcast_replies_stream"))

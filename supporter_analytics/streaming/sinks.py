@@ -20,6 +20,16 @@ from pyspark.sql.types import StructType
 from supporter_analytics.sources.sinks import nothing_stored
 
 
+def table_stream(spark: SparkSession, tables_dir: str, table: str, schema: StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """``<tables_dir>/<table>.parquet`` as a stream, stored as one file or as a folder that files arrive in."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return file_stream(spark, tables_dir, schema, f"{table}.parquet", files_per_batch)
+    return file_stream(spark, path, schema, files_per_batch=files_per_batch)
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder``, read in arrival order.

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from supporter_analytics.functions.dates import first_monday_on_or_after, ntz, week_start
 from supporter_analytics.schemas import TEXT_MESSAGES
 from supporter_analytics.session import new_run_dir
-from supporter_analytics.streaming.sinks import file_stream, read_partials, write_partials
+from supporter_analytics.streaming.sinks import table_stream, read_partials, write_partials
 
 SINCE = date(2021, 1, 1)
 
@@ -62,5 +62,5 @@ def run_volume_stream(spark: SparkSession, source: DataFrame, state_dir: str, si
 
 def run_weekly_message_volume_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Read the text table as a stream, drain it and return the weekly volume."""
-    source = file_stream(spark, tables_dir, TEXT_MESSAGES, glob="text_messages.parquet")
+    source = table_stream(spark, tables_dir, "text_messages", TEXT_MESSAGES)
     return run_volume_stream(spark, source, state_dir or new_run_dir(spark, "weekly_message_volume_stream"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supporter_analytics.plans.welcome import CAMPAIGN, GROUP, qualifying_changes, to_payloads
 from supporter_analytics.schemas import CONTACT_CHANGES
 from supporter_analytics.session import new_run_dir
-from supporter_analytics.streaming.sinks import file_stream
+from supporter_analytics.streaming.sinks import table_stream
 
 
 def welcome_payload_stream(changes: DataFrame, campaign: str = CAMPAIGN, group: str = GROUP) -> DataFrame:
@@ -57,9 +57,9 @@ def start_welcome_once_stream(changes: DataFrame, outbox: str, checkpoint: str,
 def run_welcome_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the change table into an outbox, drain it and return the outbox."""
     state_dir = state_dir or new_run_dir(spark, "welcome_stream")
-    source = file_stream(spark, tables_dir, CONTACT_CHANGES, glob="contact_changes.parquet")
+    source = table_stream(spark, tables_dir, "contact_changes", CONTACT_CHANGES)
     start_welcome_stream(source, f"{state_dir}/outbox", f"{state_dir}/checkpoint")
-    return spark.read.parquet(f"{state_dir}/outbox")
+    return spark.read.schema(welcome_payload_stream(source).schema).parquet(f"{state_dir}/outbox")
 
 
 # Independent DuckDB statement of the drained outbox, over the change table

@@ -12,6 +12,7 @@ from supporter_analytics.functions.dates import (
     week_start_time,
 )
 from supporter_analytics.functions.rules import delivery_failed, designation, strict_bigint
+from supporter_analytics.functions.text import proper_case
 
 
 @pytest.mark.parametrize("text,expected", [
@@ -66,3 +67,11 @@ def test_rule_columns(spark):
     rows = df.select(designation("p").alias("d"), delivery_failed().alias("f")).collect()
     assert [(r["d"], r["f"]) for r in rows] == [("GALA", True), ("OFAC", True), (None, False), (None, False)]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_name_casing_of_letters_with_other_capitals(spark):
+    names = spark.createDataFrame([("DİNÇER",), ("ßa",), ("İnci ßß",)], "name string")
+    once = proper_case("name")
+    for row in names.select("name", once.alias("once"), proper_case(once).alias("twice"), proper_case(F.upper("name")).alias("upper"),
+                            proper_case(F.lower("name")).alias("lower")).collect():
+        assert row.once == row.twice == row.upper == row.lower

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -14,10 +15,46 @@ def D(s):
     return datetime.fromisoformat(s)
 
 
-def test_email_growth_matches_sql(spark, sf_dir, duck):
+def email_series(subscriptions, committee=5120):
+    """The daily series counted row by row."""
+    joined, left = Counter(), Counter()
+    for own, created, unsubscribed, resubscribed in subscriptions:
+        if own == committee:
+            joined[created.date()] += 1
+            if unsubscribed and not resubscribed:
+                left[unsubscribed.date()] += 1
+    size, series = 0, []
+    for day in sorted(joined | left):
+        size += joined[day] - left[day]
+        series.append((day, joined[day], left[day], size))
+    return series
+
+
+def sms_series(members, campaign=4101, group=None):
+    """Opt-ins, opt-outs and net change of each day, counted row by row."""
+    joined, left = Counter(), Counter()
+    for own, created, opt_in, opted_out, updated, groups in members:
+        if own == campaign and (group is None or group in (groups or [])):
+            joined[created.date()] += 1
+            if opt_in is False:
+                day = opted_out or updated
+                left[day and day.date()] += 1
+    return {day: (joined[day], left[day], joined[day] - left[day]) for day in joined | left}
+
+
+MEMBERS = "select campaign_id, created_at, opt_in, opt_out_date, updated_at, group_ids from text_members"
+
+
+def by_day(df):
+    rows = df.collect()
+    assert len({r["date"] for r in rows}) == len(rows)
+    return {r["date"]: (r["opt_ins"], r["opt_outs"], r["list_size"]) for r in rows}
+
+
+def test_email_growth_by_day(spark, sf_dir, duck):
     df = growth.run_email_list_growth(spark, sf_dir)
-    assert_same_rows(df, duck, growth.EMAIL_LIST_GROWTH_SQL,
-                     ["date", "subscribers", "unsubscribers", "total_list_size"])
+    rows = duck.sql("select committeeid, datecreated, dateunsubscribed, dateresubscribed from email_subscriptions").fetchall()
+    assert [tuple(r) for r in df.collect()] == email_series(rows)
     dates = [r["date"] for r in df.collect()]
     assert dates == sorted(dates)
 
@@ -50,16 +87,22 @@ def test_resubscribe_erases_unsubscribe(spark):
     assert [(r[1], r[2], r[3]) for r in out] == [(3, 0, 3), (0, 1, 2)]
 
 
-def test_sms_growth_matches_sql(spark, sf_dir, duck):
-    assert_same_rows(growth.run_sms_list_growth(spark, sf_dir), duck, growth.SMS_LIST_GROWTH_SQL,
-                     ["opt_out_date", "opted_out", "opted_in_date", "opted_in", "opt_ins", "opt_outs",
-                      "date", "list_size"])
+def test_sms_growth_by_day(spark, sf_dir, duck):
+    df = growth.run_sms_list_growth(spark, sf_dir)
+    assert by_day(df) == sms_series(duck.sql(MEMBERS).fetchall())
+    for r in df.collect():
+        assert (r["opted_in_date"], r["opted_in"]) == ((r["date"], r["opt_ins"]) if r["opt_ins"] else (None, None))
+        assert (r["opt_out_date"], r["opted_out"]) == ((r["date"], r["opt_outs"]) if r["opt_outs"] else (None, None))
 
 
 def test_sms_variants_match_sql(spark, sf_dir, duck):
-    assert_same_rows(growth.run_sms_list_running_size(spark, sf_dir), duck, growth.SMS_LIST_RUNNING_SIZE_SQL)
-    assert_same_rows(growth.run_sms_list_growth_by_segment(spark, sf_dir), duck,
-                     growth.SMS_LIST_GROWTH_BY_SEGMENT_SQL)
+    members, size = duck.sql(MEMBERS).fetchall(), 0
+    assert by_day(growth.run_sms_list_growth_by_segment(spark, sf_dir)) == sms_series(members, group=11)
+    running = {r["date"]: r["running_size"] for r in growth.run_sms_list_running_size(spark, sf_dir).collect()}
+    for day, (_, _, change) in sorted((d, x) for d, x in sms_series(members).items() if d):
+        size += change
+        assert running.pop(day) == size
+    assert not running
     assert_same_rows(growth.run_sms_list_growth_by_campaign(spark, sf_dir), duck,
                      growth.SMS_LIST_GROWTH_BY_CAMPAIGN_SQL)
 
@@ -89,8 +132,8 @@ def test_sms_daily_net_change_and_undated_opt_outs(spark):
 def test_odd_tables_run(spark, odd_dir, table):
     con = duck_for(odd_dir)
     if table == "email_subscriptions":
-        assert_same_rows(growth.email_list_growth(read_table(spark, odd_dir, table)), con,
-                         growth.EMAIL_LIST_GROWTH_SQL)
+        rows = con.sql("select committeeid, datecreated, dateunsubscribed, dateresubscribed from email_subscriptions").fetchall()
+        found = growth.email_list_growth(read_table(spark, odd_dir, table)).orderBy("date").collect()
+        assert [tuple(r) for r in found] == email_series(rows)
     else:
-        assert_same_rows(growth.sms_list_growth(read_table(spark, odd_dir, table)), con,
-                         growth.SMS_LIST_GROWTH_SQL)
+        assert by_day(growth.sms_list_growth(read_table(spark, odd_dir, table))) == sms_series(con.sql(MEMBERS).fetchall())

@@ -109,3 +109,19 @@ def test_welcome_once_stream_never_repeats_a_contact(spark, tmp_path):
     welcome.start_welcome_once_stream(source(), out, ckpt)
     got = sorted(r["vanid"] for r in spark.read.parquet(out).collect())
     assert got == [1, 2, 3]
+
+
+def test_streams_read_tables_of_several_files(spark, sf_dir, tmp_path):
+    for table in ("text_messages", "contact_changes"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (replies.run_broadcast_replies_stream, volume.run_weekly_message_volume_stream, welcome.run_welcome_stream):
+        one, several = (sorted(map(str, job(spark, str(folder)).collect())) for folder in (sf_dir, tmp_path))
+        assert one and one == several
+
+
+def test_streams_of_empty_tables(spark, sf_dir, tmp_path):
+    for table in ("text_messages", "contact_changes"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (replies.run_broadcast_replies_stream, volume.run_weekly_message_volume_stream, welcome.run_welcome_stream):
+        found = job(spark, str(tmp_path))
+        assert found.columns == job(spark, sf_dir).columns and found.count() == 0
