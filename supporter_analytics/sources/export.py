@@ -9,42 +9,59 @@ rows with the usual columns, so a quiet window is not a failure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from supporter_analytics.schemas import CONTACT_CHANGES
 from supporter_analytics.sources.sinks import nothing_stored
 from supporter_analytics.sources.tables import conform
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType, glob: str = "*.csv") -> DataFrame:
-    """Read all CSV files under ``path`` by header and cast them to ``schema``."""
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType, glob: str = "*.csv",
+                    optional: Sequence[str] = ()) -> DataFrame:
+    """Read all CSV files under ``path`` by header and cast them to ``schema``.
+
+    Files whose headers differ in order are read apart, so each value lands in
+    the column that its own file names. Values may hold line breaks, and
+    quotes written twice. Columns in ``optional`` may be missing: they are NULL.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+    )
     try:
-        raw = (
-            spark.read.option("header", "true")
-            .option("inferSchema", "false")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("pathGlobFilter", glob)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        files = spark.read.option("pathGlobFilter", glob).text(path).inputFiles()
     except AnalysisException as exc:
         if nothing_stored(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    if not raw.columns:
-        return spark.createDataFrame([], schema)
-    blanked = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
-    return conform(blanked, schema)
+            files = []
+        else:
+            raise
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        if header := tuple(reader.csv(file).columns):
+            by_header.setdefault(header, []).append(file)
+    result = spark.createDataFrame([], schema)
+    for header, own in by_header.items():
+        raw = reader.csv(own)
+        blanked = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in header])
+        missing = {c: F.lit(None).cast("string") for c in optional if c not in header}
+        result = result.unionByName(conform(blanked.withColumns(missing), schema))
+    return result
 
 
 def read_contact_export(spark: SparkSession, path: str) -> DataFrame:
-    """The changed-contacts export with its declared column types."""
-    return read_csv_export(spark, path, CONTACT_CHANGES)
-
+    """The changed-contacts export with its declared column types.
 
-def all_strings(schema: StructType) -> StructType:
-    """The same columns, all typed as strings (the form an export is written in)."""
-    return StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
+    The CRM delivers six fields; the time and the author of a change are read
+    where an export has them.
+    """
+    return read_csv_export(spark, path, CONTACT_CHANGES, optional=("changed_at", "changed_by_self"))

@@ -38,3 +38,11 @@ def test_no_files_means_no_rows(spark, tmp_path):
     df = read_contact_export(spark, str(empty))
     assert df.schema == CONTACT_CHANGES and df.count() == 0
     assert read_contact_export(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_files_with_other_column_orders_and_quoted_values(spark, tmp_path):
+    # Names and numbers are made up for the test; the export has the six fields of the CRM.
+    (tmp_path / "1.csv").write_text('VanID,FirstName,LastName,Phone,PhoneOptInStatus,DateCreated\n1,"Ann ""Nan""",Lee,555,1.0,2021-08-01\n')
+    (tmp_path / "2.csv").write_text('LastName,FirstName,VanID,Phone,PhoneOptInStatus,DateCreated\nSmith,"Bob\nJr",2,556,1.0,2021-08-02\n')
+    found = {r["VanID"]: (r["FirstName"], r["LastName"], r["changed_at"]) for r in read_contact_export(spark, str(tmp_path)).collect()}
+    assert found == {1: ('Ann "Nan"', "Lee", None), 2: ("Bob\nJr", "Smith", None)}
