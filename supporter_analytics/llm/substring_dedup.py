@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supporter_analytics.llm import words as W
-from supporter_analytics.llm.storage import extended
+from supporter_analytics.llm.storage import extended, stored
 
 PREFIX = 8
 # Occurrences up to which a prefix's suffixes form one subtree.
@@ -218,9 +218,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         F.collect_set(F.when(~large, F.col("prefix"))).alias("small"), F.collect_set(F.when(large, F.col("prefix"))).alias("large"),
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
     )
+    lists = stored(lists, "repeated_prefixes")
     # A text with copies repeats from end to end, so one of them is enough to compare with other texts.
     copied = lists.where("_first < _last").select("_row", F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last"))
-    listed = docs.join(lists, "_row").where("doc_id = _first").drop("_first", "_last")
+    listed = docs.join(lists, "_row").where(F.col("doc_id").eqNullSafe(F.col("_first"))).drop("_first", "_last")
     small = (
         listed.where(F.size("small") > 0)
         .mapInArrow(_suffixes(length), f"{row}, prefix long, start long, words binary")
