@@ -55,6 +55,8 @@ def _spread_out(x: np.ndarray, near: np.ndarray) -> np.ndarray:
         keep = np.zeros(own.shape, bool)
         for j in range(own.shape[1]):
             keep[:, j] = ~(keep & (between[:, j] < to_centre[:, j, None])).any(axis=1) & (keep.sum(axis=1) < NEIGHBOURS)
+        # Places left over go to the nearest of the others, so that dense groups stay reachable.
+        keep |= ~keep & (np.cumsum(~keep, axis=1) <= NEIGHBOURS - keep.sum(axis=1, keepdims=True))
         row, column = np.nonzero(keep)
         chosen[first + row, (np.cumsum(keep, axis=1) - 1)[row, column]] = own[row, column]
     return chosen
