@@ -37,7 +37,7 @@ def _live_signups(signups: DataFrame, since) -> DataFrame:
     return signups.where(F.col("datesuppressed").isNull() & (F.col("datetimeoffsetbegin") >= ntz(since)))
 
 
-def _completed_entries() -> Column:
+def completed_entries() -> Column:
     return F.filter(F.coalesce(F.col("statuses"), F.array()),
                     lambda s: s.isNotNull() & (s["eventstatusname"] == F.lit(COMPLETED)))
 
@@ -53,7 +53,7 @@ def completed_signups(signups: DataFrame, events: DataFrame, committee: str = CO
                       first_day=FIRST_DAY, last_day=LAST_DAY, since=SIGNUPS_SINCE) -> DataFrame:
     """One row per completed status entry of a live signup to a live event of the committee."""
     entries = _live_signups(signups, since).select(
-        "eventsignupid", "eventid", "vanid", "eventrolename", F.explode(_completed_entries()).alias("_s")
+        "eventsignupid", "eventid", "vanid", "eventrolename", F.explode(completed_entries()).alias("_s")
     ).drop("_s")
     live = _live_events(events, committee, first_day, last_day).drop("committeename")
     return entries.join(live, "eventid").select(
@@ -63,7 +63,7 @@ def completed_signups(signups: DataFrame, events: DataFrame, committee: str = CO
 
 
 def _per_event_counts(signups: DataFrame, since) -> DataFrame:
-    completed = F.size(_completed_entries())
+    completed = F.size(completed_entries())
     counted = {
         col: F.sum(F.when((F.col("eventrolename") == role) & F.col("vanid").isNotNull(), completed).otherwise(0))
         for col, role in ROLE_COLUMNS.items()
@@ -107,9 +107,9 @@ def _inputs(spark, d):
     return read_table(spark, d, "event_signups"), read_table(spark, d, "org_events")
 
 
-def run_weekly_event_attendance(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def run_weekly_event_attendance(spark: SparkSession, tables_dir: str, output: str | None = None, **settings) -> DataFrame:
     """Write the committee's weekly attendance series sorted by week and return it."""
-    report = weekly_event_attendance(*_inputs(spark, tables_dir))
+    report = weekly_event_attendance(*_inputs(spark, tables_dir), **settings)
     return write_report(report, output or new_run_dir(spark, "weekly_event_attendance"), ["week"])
 
 

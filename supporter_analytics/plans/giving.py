@@ -43,6 +43,8 @@ from supporter_analytics.sources.tables import read_table
 SETTLED = 6
 THRESHOLD = 250
 SUMMARY_AS_OF = datetime(2021, 9, 1)
+# Every three months from December 2018 to September 2021.
+HISTORY_DATES = [datetime(2018 + m // 12, m % 12 + 1, 1) for m in range(11, 45, 3)]
 PROGRAMS = {"GALA": 74, "GALU": 73, "OFAC": 77}
 
 # Activist codes that become yes-or-NULL flags: code name -> output column.
@@ -274,6 +276,32 @@ def donor_summary(contributions: DataFrame, contacts: DataFrame, as_of=SUMMARY_A
     return _individuals(joined).select(*SUMMARY_COLUMNS)
 
 
+def donor_summary_history(contributions: DataFrame, contacts: DataFrame, dates: Sequence[datetime] = HISTORY_DATES,
+                          threshold=THRESHOLD) -> DataFrame:
+    """The donor summary as it would have read on each of several dates.
+
+    Each replay counts the ledger up to its date; profiles are those of
+    today. ``first_as_of`` is the first date that lists the donor. Gifts are
+    summed once for each donor and span between dates, and a span's sums count
+    in all later replays, so the gift history is read and shuffled only once.
+    """
+    dates = sorted(dates)
+    periods = summary_periods(dates[-1])
+    as_ofs = F.array(*[ntz(d) for d in dates])
+    spans = gift_ledger(contributions).where(F.col("datereceived") <= ntz(dates[-1])).withColumn(
+        "_later", F.filter(as_ofs, lambda d: d >= F.col("datereceived"))
+    ).groupBy("vanid", "_later").agg(*[p.expr() for p in periods], F.max("datereceived").alias("most_recent_contrib"))
+    replays = spans.withColumn("as_of", F.explode("_later")).groupBy("vanid", "as_of").agg(
+        *[F.sum(p.column).cast("decimal(28,2)").alias(p.column) for p in periods],
+        F.max("most_recent_contrib").alias("most_recent_contrib"),
+    )
+    listed = replays.where(meets_threshold(THRESHOLD_COLUMNS, threshold)).withColumn(
+        "first_as_of", F.min("as_of").over(Window.partitionBy("vanid"))
+    )
+    joined = _individuals(listed.join(donor_profiles(contacts), "vanid", "left"))
+    return joined.select("as_of", "vanid", "first_as_of", *SUMMARY_COLUMNS[1:])
+
+
 def donor_summary_as_written(contributions: DataFrame, contacts: DataFrame, as_of=SUMMARY_AS_OF,
                              threshold=THRESHOLD) -> DataFrame:
     """The donor summary with the original report's row fan-out.
@@ -395,10 +423,14 @@ def renewing_donors_backfill(gifts: DataFrame, contacts: DataFrame, cohort_start
                              cohort_end=datetime(2020, 12, 31), renewal_start=datetime(2021, 1, 1),
                              as_of=SUMMARY_AS_OF, threshold=THRESHOLD) -> DataFrame:
     """Each major donor of the cohort period with the first gift of the new period."""
-    cohort = major_donor_cohort(gifts, cohort_start, cohort_end, threshold).select("vanid")
-    renewal = gifts.where(between_times("datereceived", renewal_start, as_of))
-    # Reduce to one row per donor before the join, so both sides are unique on vanid.
-    first = earliest_per_key(renewal, "vanid", "datereceived", GIFT_CARRY).join(cohort, "vanid", "left_semi")
+    in_cohort = between_times("datereceived", cohort_start, cohort_end)
+    renewal = between_times("datereceived", renewal_start, as_of)
+    # One pass over the gifts gives both the cohort total and the first gift of the new period.
+    donors = gifts.where(in_cohort | renewal).groupBy("vanid").agg(
+        F.sum(F.when(in_cohort, F.col("amount"))).alias("_total"),
+        F.min(F.when(renewal, F.struct("datereceived", *GIFT_CARRY))).alias("_first"),
+    )
+    first = donors.where((F.col("_total") >= F.lit(threshold)) & F.col("_first").isNotNull()).select("vanid", "_first.*")
     return _weekly_rows(first, contacts)
 
 
@@ -528,12 +560,17 @@ def run_contact_proper_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_donor_summary(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      as_of=SUMMARY_AS_OF) -> DataFrame:
+                      as_of=SUMMARY_AS_OF, **settings) -> DataFrame:
     """Write the donor summary for an explicit ``as_of`` and return the stored table."""
-    report = donor_summary(_c(spark, tables_dir), _p(spark, tables_dir), as_of=as_of)
+    report = donor_summary(_c(spark, tables_dir), _p(spark, tables_dir), as_of=as_of, **settings)
     return write_report(report, output or new_run_dir(spark, "donor_summary"))
 
 
+def run_donor_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The donor summary replayed every three months from 2018-12-01 to 2021-09-01."""
+    return donor_summary_history(_c(spark, tables_dir), _p(spark, tables_dir))
+
+
 def run_donor_summary_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The donor summary with the original flag fan-out (as of 2021-09-01, threshold 250)."""
     return donor_summary_as_written(_c(spark, tables_dir), _p(spark, tables_dir))
@@ -559,9 +596,9 @@ def run_major_donor_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return major_donor_cohort(_c(spark, tables_dir))
 
 
-def run_first_time_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_first_time_donors(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     """First-time donors of the calendar week of 2021-08-18 12:00."""
-    return first_time_donors(_c(spark, tables_dir), _p(spark, tables_dir))
+    return first_time_donors(_c(spark, tables_dir), _p(spark, tables_dir), **settings)
 
 
 def run_first_time_donors_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,9 +606,9 @@ def run_first_time_donors_backfill(spark: SparkSession, tables_dir: str) -> Data
     return first_time_donors_backfill(_c(spark, tables_dir), _p(spark, tables_dir))
 
 
-def run_renewing_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_renewing_donors(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     """2020 major donors whose first 2021 gift falls in the week of 2021-01-20 12:00."""
-    return renewing_donors(_c(spark, tables_dir), _p(spark, tables_dir))
+    return renewing_donors(_c(spark, tables_dir), _p(spark, tables_dir), **settings)
 
 
 def run_renewing_donors_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

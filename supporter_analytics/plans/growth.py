@@ -148,9 +148,9 @@ def sms_list_growth_by_campaign(members: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def run_email_list_growth(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def run_email_list_growth(spark: SparkSession, tables_dir: str, output: str | None = None, **settings) -> DataFrame:
     """Write the main committee's daily e-mail series, sorted by date, and return it."""
-    report = email_list_growth(read_table(spark, tables_dir, "email_subscriptions"))
+    report = email_list_growth(read_table(spark, tables_dir, "email_subscriptions"), **settings)
     return write_report(report, output or new_run_dir(spark, "email_list_growth"), ["date"])
 
 
@@ -164,9 +164,9 @@ def run_email_standing_unsubscribes(spark: SparkSession, tables_dir: str) -> Dat
     return email_standing_unsubscribes(read_table(spark, tables_dir, "email_subscriptions"))
 
 
-def run_sms_list_growth(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def run_sms_list_growth(spark: SparkSession, tables_dir: str, output: str | None = None, **settings) -> DataFrame:
     """Write the main campaign's daily text-list series, sorted by date, and return it."""
-    report = sms_list_growth(read_table(spark, tables_dir, "text_members"))
+    report = sms_list_growth(read_table(spark, tables_dir, "text_members"), **settings)
     return write_report(report, output or new_run_dir(spark, "sms_list_growth"),
                         [F.col("date").asc_nulls_last()])
 

@@ -23,8 +23,9 @@ from supporter_analytics.functions.rules import NOT_AVAILABLE, strict_bigint
 from supporter_analytics.operators.outcomes import apply_with_outcome, outcome_counts, store_outcomes
 from supporter_analytics.session import new_run_dir
 from supporter_analytics.sources.jdbc import read_query
-from supporter_analytics.sources.sinks import append_log
-from supporter_analytics.sources.tables import read_table
+from supporter_analytics.schemas import RELATIONSHIP_ERRORS
+from supporter_analytics.sources.sinks import append_log, read_log
+from supporter_analytics.sources.tables import read_table, table_path
 
 INVALID_ID = "invalid id"
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -106,6 +107,20 @@ def relationship_run_counts(outcomes: DataFrame) -> DataFrame:
     return outcome_counts(outcomes, F.col("outcome") == "success")
 
 
+def relationship_error_log_summary(error_log: DataFrame) -> DataFrame:
+    """How often each error was logged, in how many runs, and when first and last.
+
+    Messages are compared exactly as stored; NULL is a message of its own.
+    All rows of a run carry the same stamp, whose text order is time order.
+    """
+    return error_log.groupBy("error").agg(
+        F.count(F.lit(1)).alias("errors"),
+        F.count_distinct("errored_at").alias("runs"),
+        F.min("errored_at").alias("first_errored_at"),
+        F.max("errored_at").alias("last_errored_at"),
+    )
+
+
 def run_relationship_load(spark: SparkSession, edges: DataFrame, handler: EdgeHandler, as_of: datetime,
                           success_log: str, error_log: str, run_dir: str | None = None,
                           partitions: int | None = None) -> DataFrame:
@@ -140,6 +155,13 @@ def run_clean_relationship_edges(spark: SparkSession, tables_dir: str) -> DataFr
     return clean_relationship_edges(read_table(spark, tables_dir, "relationship_input"))
 
 
+def run_relationship_error_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of all past relationship runs, grouped by message."""
+    return relationship_error_log_summary(
+        read_log(spark, table_path(tables_dir, "relationship_errors"), RELATIONSHIP_ERRORS)
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statement of the cleaned edge list, over the input
 # table registered as a view under its name. Tests compare the job with it.
@@ -156,3 +178,9 @@ from (
   from relationship_input where {SOURCE_PREDICATE}
 )
 """
+
+RELATIONSHIP_ERROR_LOG_SUMMARY_SQL = """
+select error, count(*) as errors, count(distinct errored_at) as runs, min(errored_at) as first_errored_at,
+  max(errored_at) as last_errored_at
+from relationship_errors group by error
+"""

@@ -173,6 +173,14 @@ CONTACT_CHANGES = _struct(
     ("changed_by_self", BooleanType()),
 )
 
+RELATIONSHIP_ERRORS = _struct(
+    ("errored_at", StringType()),
+    ("primary_vanid", LongType()),
+    ("secondary_vanid", LongType()),
+    ("relationship_id", LongType()),
+    ("error", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "contacts": CONTACTS,
     "contributions": CONTRIBUTIONS,
@@ -186,4 +194,5 @@ TABLES: dict[str, StructType] = {
     "text_members": TEXT_MEMBERS,
     "relationship_input": RELATIONSHIP_INPUT,
     "contact_changes": CONTACT_CHANGES,
+    "relationship_errors": RELATIONSHIP_ERRORS,
 }
