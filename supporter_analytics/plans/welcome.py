@@ -18,6 +18,7 @@ sends payloads through a caller's client while recording each answer.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -327,8 +328,10 @@ def run_contact_export_validation(spark: SparkSession, tables_dir: str, run_dir:
 def run_welcome_once_per_contact(spark: SparkSession, tables_dir: str, sent_log: str | None = None) -> DataFrame:
     """Emit each not-yet-welcomed contact once and record it in the sent log.
 
-    The emitted rows are stored first, then appended to the sent log, so a
-    restart after a crash finds them there and never emits them again.
+    The batch is written once, into the sent log itself, and returned from
+    there: a run that stops earlier has emitted nothing, and one that stops
+    later has its contacts in the log. Pass the same ``sent_log`` to every run;
+    without one, a new log starts and everybody is welcomed.
     """
     sent_log = sent_log or f"{new_run_dir(spark, 'welcome_once_per_contact')}/sent_log"
     try:
@@ -338,11 +341,10 @@ def run_welcome_once_per_contact(spark: SparkSession, tables_dir: str, sent_log:
             raise
         sent = None
     emitted = welcome_once_per_contact(_changes(spark, tables_dir), sent)
-    batch_dir = new_run_dir(spark, "welcome_once_per_contact_batch")
-    emitted.write.mode("errorifexists").parquet(batch_dir)
-    stored = spark.read.parquet(batch_dir)
-    stored.select("vanid", F.col("changed_at").alias("sent_at")).write.mode("append").parquet(sent_log)
-    return stored
+    batch = uuid.uuid4().hex
+    logged = emitted.withColumn("batch", F.lit(batch))
+    logged.write.mode("append").parquet(sent_log)
+    return spark.read.schema(logged.schema).parquet(sent_log).where(F.col("batch") == batch).drop("batch")
 
 
 def run_welcome_sent_log_upsert(spark: SparkSession, tables_dir: str, log_root: str | None = None) -> DataFrame:

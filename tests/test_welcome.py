@@ -99,8 +99,9 @@ def test_sent_log_merge_is_idempotent(spark, tmp_path):
 
 def test_once_per_contact_survives_restart(spark, tmp_path, sf_dir):
     log = str(tmp_path / "sent")
-    first = welcome.run_welcome_once_per_contact(spark, sf_dir, sent_log=log).count()
-    assert first > 0
+    emitted = welcome.run_welcome_once_per_contact(spark, sf_dir, sent_log=log)
+    first = emitted.count()
+    assert first > 0 and spark.read.parquet(log).select("vanid").exceptAll(emitted.select("vanid")).isEmpty()
     assert welcome.run_welcome_once_per_contact(spark, sf_dir, sent_log=log).count() == 0
 
 
