@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from supporter_analytics.llm import (
     embedding_join,
+    filter_audit,
+    importance_sampling,
     jaccard_join,
     language_id,
     license_scan,
     packing,
     personal_data,
+    quality_rules,
     source_mix,
     substring_dedup,
     toxicity,
@@ -108,3 +111,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all others."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, the rules it fails as bits, and whether the newest policy keeps it."""
+    ledger = quality_rules.rule_ledger(_table(spark, folder, "documents"))
+    base, newest = quality_rules.POLICIES[1], quality_rules.POLICIES[max(quality_rules.POLICIES)]
+    return ledger.withColumns({"base_failed": ~quality_rules.passes(base), "kept": quality_rules.passes(newest)})
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter that a seeded draw takes."""
+    docs = _table(spark, folder, "documents")
+    gains = importance_sampling.fit_gains(docs, _table(spark, folder, "benchmark"))
+    return importance_sampling.draw_documents(importance_sampling.score_documents(docs, gains, seed=7), percent=25, least_words=20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove by language, in each of their 120 orders."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
