@@ -114,10 +114,11 @@ def welcome_outbox(changes: DataFrame, as_of=AS_OF, lookback: timedelta = LOOKBA
 
 def payload_json(outbox: DataFrame) -> DataFrame:
     """Serialise each payload as one JSON object; a NULL phone stays ``null``."""
-    return outbox.select("vanid", "changed_at", _json_body().alias("payload"))
+    return outbox.select("vanid", "changed_at", json_body().alias("payload"))
 
 
-def _json_body() -> Column:
+def json_body() -> Column:
+    """The payload's fields as one JSON object; a NULL stays ``null``."""
     return F.to_json(F.struct(*[F.col(c) for c in PAYLOAD_FIELDS]), {"ignoreNullFields": "false"})
 
 
@@ -270,7 +271,7 @@ def welcome_send_outcomes(outbox: DataFrame, send: Sender, partitions: int | Non
     means accepted. An exception is recorded as a failed send with no
     status. A failure never stops the run.
     """
-    payloads = outbox.select("vanid", "phone_number", _json_body().alias("payload"))
+    payloads = outbox.select("vanid", "phone_number", json_body().alias("payload"))
     sent = apply_with_outcome(payloads, send, ["payload"], IntegerType(), partitions)
     return sent.select("vanid", "phone_number", F.col("result").alias("status"),
                        F.coalesce(F.col("result") == 201, F.lit(False)).alias("ok"))

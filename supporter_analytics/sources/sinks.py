@@ -50,7 +50,7 @@ def append_log(df: DataFrame, path: str) -> bool:
     return True
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a log written by ``append_log``, merging schemas across appends."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
