@@ -190,23 +190,6 @@ def run_sms_list_growth_by_campaign(spark: SparkSession, tables_dir: str) -> Dat
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 
-EMAIL_LIST_GROWTH_BY_COMMITTEE_SQL = """
-with subs as (
-  select committeeid, cast(datecreated as date) as d, count(*) as n from email_subscriptions group by 1, 2
-), unsubs as (
-  select committeeid, cast(dateunsubscribed as date) as d, count(*) as n from email_subscriptions
-  where dateunsubscribed is not null and dateresubscribed is null group by 1, 2
-), base as (
-  select coalesce(s.committeeid, u.committeeid) as committeeid, coalesce(s.d, u.d) as date,
-    coalesce(s.n, 0) as subscribers, coalesce(u.n, 0) as unsubscribers
-  from subs s full outer join unsubs u on s.committeeid = u.committeeid and s.d = u.d
-)
-select committeeid, date, cast(subscribers as bigint) as subscribers, cast(unsubscribers as bigint) as unsubscribers,
-  cast(sum(subscribers - unsubscribers) over (partition by committeeid order by date
-    rows between unbounded preceding and current row) as bigint) as total_list_size
-from base
-"""
-
 EMAIL_STANDING_UNSUBSCRIBES_SQL = """
 select committeeid, cast(count(*) as bigint) as subscriptions,
   cast(count(case when dateunsubscribed is not null and dateresubscribed is null then 1 end) as bigint)
@@ -215,16 +198,3 @@ select committeeid, cast(count(*) as bigint) as subscriptions,
     as list_size
 from email_subscriptions group by committeeid
 """
-
-SMS_LIST_GROWTH_BY_CAMPAIGN_SQL = """
-with ins as (
-  select campaign_id, cast(created_at as date) as d, count(*) as n from text_members group by 1, 2
-), outs as (
-  select campaign_id, coalesce(cast(opt_out_date as date), cast(updated_at as date)) as d, count(*) as n
-  from text_members where opt_in = false group by 1, 2
-)
-select coalesce(i.campaign_id, o.campaign_id) as campaign_id, coalesce(i.d, o.d) as date,
-  cast(coalesce(i.n, 0) as bigint) as opt_ins, cast(coalesce(o.n, 0) as bigint) as opt_outs,
-  cast(coalesce(i.n, 0) - coalesce(o.n, 0) as bigint) as list_size
-from ins i full outer join outs o on i.campaign_id = o.campaign_id and i.d = o.d
-"""

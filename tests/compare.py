@@ -71,3 +71,17 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def weekly_texts(con, since=dt.date(2021, 1, 1)):
+    """Different texts sent and received per week, collected text by text. A week counts once somebody has written in."""
+    sent, received = {}, {}
+    for text, direction, when in con.sql("select id, direction, sent_at from text_messages").fetchall():
+        monday = when.date() - dt.timedelta(days=when.weekday())
+        if monday >= since:
+            {"outgoing": sent, "incoming": received}[direction].setdefault(monday, set()).add(text)
+    return {week: (len(sent[week]) if week in sent else None, len(texts)) for week, texts in received.items()}
+
+
+def by_week(df):
+    return {row.week: (row.total_outgoing, row.total_incoming) for row in df.collect()}

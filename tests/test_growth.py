@@ -59,9 +59,11 @@ def test_email_growth_by_day(spark, sf_dir, duck):
     assert dates == sorted(dates)
 
 
-def test_email_growth_by_committee_matches_sql(spark, sf_dir, duck):
-    df = growth.run_email_list_growth_by_committee(spark, sf_dir)
-    assert_same_rows(df, duck, growth.EMAIL_LIST_GROWTH_BY_COMMITTEE_SQL)
+def test_email_growth_of_every_committee(spark, sf_dir, duck):
+    rows = duck.sql("select committeeid, datecreated, dateunsubscribed, dateresubscribed from email_subscriptions").fetchall()
+    expected = [(committee, *day) for committee in {r[0] for r in rows} for day in email_series(rows, committee)]
+    found = growth.run_email_list_growth_by_committee(spark, sf_dir).collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def test_standing_unsubscribes_equal_last_list_size(spark, sf_dir, duck):
@@ -103,8 +105,10 @@ def test_sms_variants_match_sql(spark, sf_dir, duck):
         size += change
         assert running.pop(day) == size
     assert not running
-    assert_same_rows(growth.run_sms_list_growth_by_campaign(spark, sf_dir), duck,
-                     growth.SMS_LIST_GROWTH_BY_CAMPAIGN_SQL)
+    every = growth.run_sms_list_growth_by_campaign(spark, sf_dir).collect()
+    assert Counter(map(tuple, every)) == Counter(
+        (campaign, day, *counts) for campaign in {m[0] for m in members} for day, counts in sms_series(members, campaign).items()
+    )
 
 
 def test_sms_daily_net_change_and_undated_opt_outs(spark):

@@ -6,7 +6,7 @@ from supporter_analytics.schemas import CONTACT_CHANGES, TEXT_MESSAGES
 from supporter_analytics.streaming import replies, volume, welcome
 from supporter_analytics.streaming.sinks import file_stream
 
-from compare import assert_same_rows, rows_of_spark
+from compare import assert_same_rows, by_week, rows_of_spark, weekly_texts
 
 
 def D(s):
@@ -15,7 +15,7 @@ def D(s):
 
 def test_streams_match_duckdb_statements(spark, sf_dir, duck):
     assert_same_rows(replies.run_broadcast_replies_stream(spark, sf_dir), duck, messaging.BROADCAST_REPLY_STATS_SQL)
-    assert_same_rows(volume.run_weekly_message_volume_stream(spark, sf_dir), duck, messaging.WEEKLY_MESSAGE_VOLUME_SQL)
+    assert by_week(volume.run_weekly_message_volume_stream(spark, sf_dir)) == weekly_texts(duck)
     assert_same_rows(welcome.run_welcome_stream(spark, sf_dir), duck, welcome.WELCOME_STREAM_SQL)
 
 
