@@ -19,7 +19,7 @@ only the ledger.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from supporter_analytics.functions.dates import between_times, ntz, to_datetime, week_start_time
 from supporter_analytics.functions.rules import designation
 from supporter_analytics.functions.text import proper_case
+from supporter_analytics.operators.joins import rows_of
 from supporter_analytics.operators.ranking import (
     count_value,
     earliest_per_key,
@@ -255,6 +256,16 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def _with_contacts(donors: DataFrame, contacts: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add what ``describe`` tells about the contacts of a few chosen donors.
+
+    The donors are stored first, so that the contacts can be cut down to
+    theirs while they are read; the others are neither described nor shuffled.
+    """
+    chosen = write_report(donors, new_run_dir(donors.sparkSession, "chosen_donors"))
+    return chosen.join(describe(rows_of(contacts, chosen, "vanid")), "vanid", "left")
+
+
 def _individuals(df: DataFrame) -> DataFrame:
     # A donor with no contact row passes the name test.
     return df.where(F.col("organizationcontactofficialname").isNull()
@@ -272,7 +283,7 @@ def donor_summary(contributions: DataFrame, contacts: DataFrame, as_of=SUMMARY_A
     donors = _donor_aggregates(gift_ledger(contributions), periods).where(
         meets_threshold(THRESHOLD_COLUMNS, threshold)
     )
-    joined = donors.join(donor_profiles(contacts), "vanid", "left")
+    joined = _with_contacts(donors, contacts, donor_profiles)
     return _individuals(joined).select(*SUMMARY_COLUMNS)
 
 
@@ -298,7 +309,7 @@ def donor_summary_history(contributions: DataFrame, contacts: DataFrame, dates:
     listed = replays.where(meets_threshold(THRESHOLD_COLUMNS, threshold)).withColumn(
         "first_as_of", F.min("as_of").over(Window.partitionBy("vanid"))
     )
-    joined = _individuals(listed.join(donor_profiles(contacts), "vanid", "left"))
+    joined = _individuals(_with_contacts(listed, contacts, donor_profiles))
     return joined.select("as_of", "vanid", "first_as_of", *SUMMARY_COLUMNS[1:])
 
 
@@ -380,15 +391,20 @@ WEEKLY_COLUMNS = [
 ]
 
 
-def _weekly_rows(first_gifts: DataFrame, contacts: DataFrame) -> DataFrame:
-    names = contacts.select(
+def _names(contacts: DataFrame) -> DataFrame:
+    return contacts.select(
         "vanid", proper_case("firstname").alias("firstname"), proper_case("lastname").alias("lastname"),
         "organizationcontactofficialname", "organizationcontactcommonname",
     )
+
+
+def _weekly_rows(first_gifts: DataFrame, contacts: DataFrame, few: bool = False) -> DataFrame:
+    """First gifts with their week, designation and donor's names. ``few``: of few donors among all contacts."""
     with_week = first_gifts.withColumn("week", week_start_time("datereceived")).withColumn(
         "designation", designation("financialprogramid")
     )
-    return with_week.join(names, "vanid", "left").select(*WEEKLY_COLUMNS)
+    named = _with_contacts(with_week, contacts, _names) if few else with_week.join(_names(contacts), "vanid", "left")
+    return named.select(*WEEKLY_COLUMNS)
 
 
 def in_current_week(week: Column | str, as_of) -> Column:
@@ -416,13 +432,18 @@ def first_time_donors(gifts: DataFrame, contacts: DataFrame, as_of=datetime(2021
     """
     first = earliest_per_key(gifts, "vanid", "datereceived", GIFT_CARRY)
     first = first.where(in_current_week(week_start_time("datereceived"), as_of))
-    return _weekly_rows(first, contacts)
+    return _weekly_rows(first, contacts, few=True)
 
 
 def renewing_donors_backfill(gifts: DataFrame, contacts: DataFrame, cohort_start=datetime(2020, 1, 1),
                              cohort_end=datetime(2020, 12, 31), renewal_start=datetime(2021, 1, 1),
                              as_of=SUMMARY_AS_OF, threshold=THRESHOLD) -> DataFrame:
     """Each major donor of the cohort period with the first gift of the new period."""
+    first = _first_renewals(gifts, cohort_start, cohort_end, renewal_start, as_of, threshold)
+    return _weekly_rows(first, contacts, few=True)
+
+
+def _first_renewals(gifts: DataFrame, cohort_start, cohort_end, renewal_start, as_of, threshold) -> DataFrame:
     in_cohort = between_times("datereceived", cohort_start, cohort_end)
     renewal = between_times("datereceived", renewal_start, as_of)
     # One pass over the gifts gives both the cohort total and the first gift of the new period.
@@ -430,16 +451,16 @@ def renewing_donors_backfill(gifts: DataFrame, contacts: DataFrame, cohort_start
         F.sum(F.when(in_cohort, F.col("amount"))).alias("_total"),
         F.min(F.when(renewal, F.struct("datereceived", *GIFT_CARRY))).alias("_first"),
     )
-    first = donors.where((F.col("_total") >= F.lit(threshold)) & F.col("_first").isNotNull()).select("vanid", "_first.*")
-    return _weekly_rows(first, contacts)
+    return donors.where((F.col("_total") >= F.lit(threshold)) & F.col("_first").isNotNull()).select("vanid", "_first.*")
 
 
 def renewing_donors(gifts: DataFrame, contacts: DataFrame, as_of=datetime(2021, 1, 20, 12),
                     threshold=THRESHOLD, cohort_start=datetime(2020, 1, 1), cohort_end=datetime(2020, 12, 31),
                     renewal_start=datetime(2021, 1, 1)) -> DataFrame:
     """Last period's major donors whose first gift of the new period falls in this week."""
-    rows = renewing_donors_backfill(gifts, contacts, cohort_start, cohort_end, renewal_start, as_of, threshold)
-    return rows.where(in_current_week("week", as_of))
+    first = _first_renewals(gifts, cohort_start, cohort_end, renewal_start, as_of, threshold)
+    this_week = first.where(in_current_week(week_start_time("datereceived"), as_of))
+    return _weekly_rows(this_week, contacts, few=True)
 
 
 # ---------------------------------------------------------------- lapsed donors and retention
@@ -464,11 +485,7 @@ def lapsed_major_donors(gifts: DataFrame, contacts: DataFrame, cohort_start=date
         F.max(F.when(upto, F.col("datereceived"))).alias("last_gift_at"),
     )
     lapsed = per_donor.where((F.col("cohort_total") >= F.lit(threshold)) & (F.col("_renewals") == 0))
-    names = contacts.select(
-        "vanid", proper_case("firstname").alias("firstname"), proper_case("lastname").alias("lastname"),
-        "organizationcontactofficialname", "organizationcontactcommonname",
-    )
-    return lapsed.join(names, "vanid", "left").select(
+    return _with_contacts(lapsed, contacts, _names).select(
         "vanid", "firstname", "lastname", "organizationcontactofficialname", "organizationcontactcommonname",
         "cohort_total", "last_gift_at",
     )

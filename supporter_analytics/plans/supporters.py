@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supporter_analytics.functions.rules import standing_unsubscribe
+from supporter_analytics.operators.joins import split_join
 from supporter_analytics.plans.attendance import completed_entries
 from supporter_analytics.plans.giving import gift_ledger
 from supporter_analytics.sources.tables import read_table
@@ -74,7 +75,7 @@ def text_list_contact_match(members: DataFrame, contacts: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("contacts"), F.min("vanid").alias("vanid")
     )
     listed = members.select(F.col("id").alias("member_id"), phone_number("phone_number").alias("phone"))
-    return listed.join(owners, "phone", "left").select(
+    return split_join(listed, owners, "phone", spread_by=["member_id"]).select(
         "member_id", "phone",
         F.coalesce("contacts", F.lit(0)).cast("long").alias("contacts"),
         F.when(F.col("contacts") == 1, F.col("vanid")).alias("vanid"),
