@@ -17,21 +17,21 @@ def proper_case(col: Column | str) -> Column:
     In each maximal run of letters and digits the first character is upper
     case and the rest lower case; every other character (white space,
     hyphens, apostrophes) is kept as it is, so ``mary-jane o'NEIL`` becomes
-    ``Mary-Jane O'Neil``. The name is put in capitals first, so the input's case
-    does not matter, also for letters whose capital is spelled otherwise (``ß``).
+    ``Mary-Jane O'Neil``. A separate accent belongs to its letter's run. Letters
+    change one for one: those without a single capital, like ``ß``, stay.
     NULL stays NULL. Runs entirely on the JVM.
     """
     col = F.col(col) if isinstance(col, str) else col
-    capitals = F.replace(F.upper(col), F.lit(_DOTTED[0]), F.lit("\u0130"))
-    runs = F.regexp_extract_all(capitals, F.lit(_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^[\p{L}\p{N}\p{M}]"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.replace(F.lower(F.substring(run, 2, 1 << 30)), F.lit(_DOTTED[1]), F.lit("i"))),
-        ).otherwise(run),
-    )
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    whole = F.replace(F.replace(col, F.lit(_DOTTED[0]), F.lit("\u0130")), F.lit(_DOTTED[1]), F.lit("\u0130"))
+    runs = F.regexp_extract_all(whole, F.lit(_RUNS), 1)
+
+    def cased(run: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        rest = F.replace(F.lower(F.substring(run, 2, 1 << 30)), F.lit(_DOTTED[1]), F.lit("i"))
+        return F.when(run.rlike(r"^[\p{L}\p{N}\p{M}]"), F.concat(capital, rest)).otherwise(run)
+
+    return F.when(col.isNotNull(), F.array_join(F.transform(runs, cased), ""))
 
 
 def or_friend(col: Column | str, default: str = "Friend") -> Column:

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -42,9 +42,9 @@ from supporter_analytics.sources.sinks import (
     append_log,
     latest_version,
     nothing_stored,
+    publish_version,
     read_version,
     write_report,
-    write_version,
 )
 from supporter_analytics.sources.tables import read_table
 
@@ -124,17 +124,29 @@ def json_body() -> Column:
 
 # ---------------------------------------------------------------- counts and checks
 
-def welcome_funnel_counts(changes: DataFrame, as_of=AS_OF, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Rows at each stage of one run, in one pass over the window."""
-    window = changes_window(changes, as_of, lookback)
+def _funnel_counts(as_of) -> list[Column]:
+    """Counts over the window of one run, by stage."""
     today = created_on(F.lit(to_datetime(as_of).date()))
     parsed = strict_iso_date("DateCreated")
-    return window.agg(
+    return [
         F.count(F.lit(1)).alias("changed"),
         F.count_if(F.coalesce(today, F.lit(False))).alias("created_today"),
         F.count_if(F.coalesce(today & opted_in(), F.lit(False))).alias("to_send"),
         F.count_if(F.col("DateCreated").isNotNull() & parsed.isNull()).alias("bad_dates"),
-    )
+    ]
+
+
+def welcome_funnel_counts(changes: DataFrame, as_of=AS_OF, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Rows at each stage of one run, in one pass over the window."""
+    return changes_window(changes, as_of, lookback).agg(*_funnel_counts(as_of))
+
+
+def write_outbox(changes: DataFrame, path: str, as_of=AS_OF, lookback: timedelta = LOOKBACK) -> tuple[DataFrame, dict[str, int]]:
+    """Write one run's payloads and count its stages on the way, without reading the changes again."""
+    counts = Observation("welcome_funnel")
+    window = changes_window(changes, as_of, lookback).observe(counts, *_funnel_counts(as_of))
+    outbox = write_report(to_payloads(new_opt_ins(window, as_of)), path)
+    return outbox, counts.get
 
 
 def contact_export_validation(changes: DataFrame) -> DataFrame:
@@ -210,17 +222,17 @@ def merge_sent_log(log: DataFrame, changes: DataFrame) -> DataFrame:
 def upsert_sent_log(spark: SparkSession, changes: DataFrame, log_root: str) -> DataFrame:
     """Merge ``changes`` into the versioned sent log at ``log_root``; returns the new version.
 
-    The merged rows are written as the next version next to the old ones
-    (nothing is overwritten), so readers always see a whole version.
+    The merged rows become the next version next to the old ones, so readers
+    always see a whole one. If another job publishes that version
+    first, the changes are merged again into what it wrote. A rerun over the same rows
+    leaves the log as it is.
     """
-    current = latest_version(spark, log_root)
-    log = spark.createDataFrame([], SENT_LOG) if current is None else read_version(spark, log_root, current)
-    merged = merge_sent_log(log, changes)
-    if current is not None and merged.subtract(log).isEmpty():
-        return log  # nothing new: a rerun over the same rows leaves the log as it is
-    version = 1 if current is None else current + 1
-    write_version(merged, log_root, version)
-    return read_version(spark, log_root, version)
+    while True:
+        current = latest_version(spark, log_root)
+        log = spark.createDataFrame([], SENT_LOG) if current is None else read_version(spark, log_root, current)
+        merged = merge_sent_log(log, changes)
+        if publish_version(merged, log_root, (current or 0) + 1, unless_same_as=None if current is None else log):
+            return read_version(spark, log_root, latest_version(spark, log_root))
 
 
 # ---------------------------------------------------------------- schedule replay
@@ -234,17 +246,18 @@ def welcome_batch_backfill(changes: DataFrame, first_run=SCHEDULE_FIRST, last_ru
     selected row is labelled with that run's time.
     """
     run_at = scheduled_run("changed_at", first_run, step)
-    labelled = changes.where(~F.col("changed_by_self") & opted_in()).withColumn("run_at", run_at)
-    selected = labelled.where(
-        (F.col("run_at") >= ntz(first_run)) & (F.col("run_at") <= ntz(last_run))
-        & created_on(F.to_date("run_at"))
-    )
+    selected = changes.where(~F.col("changed_by_self") & opted_in()).withColumn("run_at", run_at).where(_seen_by_run(first_run, last_run))
     return selected.select(
         "run_at", F.col("VanID").alias("vanid"), "changed_at", F.col("Phone").alias("phone_number"),
         or_friend("FirstName").alias("first_name"), or_friend("LastName").alias("last_name"),
     )
 
 
+def _seen_by_run(first_run, last_run) -> Column:
+    """The change's run (``run_at``) takes place, and still sees the contact as created on its day."""
+    return (F.col("run_at") >= ntz(first_run)) & (F.col("run_at") <= ntz(last_run)) & created_on(F.to_date("run_at"))
+
+
 def welcome_batch_gaps(changes: DataFrame, first_run=SCHEDULE_FIRST, last_run=SCHEDULE_LAST,
                        step: timedelta = LOOKBACK) -> DataFrame:
     """Qualifying contacts that no scheduled run would ever select.
@@ -252,11 +265,12 @@ def welcome_batch_gaps(changes: DataFrame, first_run=SCHEDULE_FIRST, last_run=SC
     A contact created late in the evening and not changed again falls in a
     run of the next day, which no longer sees it as created "today".
     """
-    qualifying = qualifying_changes(changes).groupBy(F.col("VanID").alias("vanid")).agg(
-        F.min("changed_at").alias("first_qualifying_at")
+    offered = changes.where(~F.col("changed_by_self") & opted_in()).withColumn("run_at", scheduled_run("changed_at", first_run, step))
+    per_contact = offered.groupBy(F.col("VanID").alias("vanid")).agg(
+        F.min(F.when(created_on(F.to_date("changed_at")), F.col("changed_at"))).alias("first_qualifying_at"),
+        F.count_if(_seen_by_run(first_run, last_run)).alias("runs"),
     )
-    welcomed = welcome_batch_backfill(changes, first_run, last_run, step).select("vanid").distinct()
-    return qualifying.join(welcomed, "vanid", "left_anti")
+    return per_contact.where("first_qualifying_at IS NOT NULL AND runs = 0").drop("runs")
 
 
 # ---------------------------------------------------------------- sending
@@ -269,12 +283,12 @@ def welcome_send_outcomes(outbox: DataFrame, send: Sender, partitions: int | Non
 
     ``send(payload_json) -> status`` returns the service's status code; 201
     means accepted. An exception is recorded as a failed send with no
-    status. A failure never stops the run.
+    status, and its text as ``error``. A failure never stops the run.
     """
     payloads = outbox.select("vanid", "phone_number", json_body().alias("payload"))
     sent = apply_with_outcome(payloads, send, ["payload"], IntegerType(), partitions)
     return sent.select("vanid", "phone_number", F.col("result").alias("status"),
-                       F.coalesce(F.col("result") == 201, F.lit(False)).alias("ok"))
+                       F.coalesce(F.col("result") == 201, F.lit(False)).alias("ok"), "error")
 
 
 def run_welcome_send(spark: SparkSession, outbox: DataFrame, send: Sender, outcome_log: str,
@@ -302,10 +316,16 @@ def run_welcome_changes_window(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_welcome_outbox(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       as_of=AS_OF, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Write one run's payloads to an outbox table and return it (empty when nothing qualifies)."""
-    outbox = welcome_outbox(_changes(spark, tables_dir), as_of, lookback)
-    return write_report(outbox, output or new_run_dir(spark, "welcome_outbox"))
+                       as_of=AS_OF, lookback: timedelta = LOOKBACK, counts_log: str | None = None) -> DataFrame:
+    """Write one run's payloads to an outbox table and return it (empty when nothing qualifies).
+
+    ``counts_log`` collects a row for each run: its time and how many contacts were left at each stage.
+    """
+    outbox, counts = write_outbox(_changes(spark, tables_dir), output or new_run_dir(spark, "welcome_outbox"), as_of, lookback)
+    if counts_log:
+        schema = "as_of timestamp_ntz, " + ", ".join(f"{name} long" for name in counts)
+        append_log(spark.createDataFrame([(to_datetime(as_of), *counts.values())], schema), counts_log)
+    return outbox
 
 
 def run_welcome_payload_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,15 +355,19 @@ def run_welcome_once_per_contact(spark: SparkSession, tables_dir: str, sent_log:
     without one, a new log starts and everybody is welcomed.
     """
     sent_log = sent_log or f"{new_run_dir(spark, 'welcome_once_per_contact')}/sent_log"
+    return emit_once(spark, _changes(spark, tables_dir), sent_log)
+
+
+def emit_once(spark: SparkSession, changes: DataFrame, sent_log: str) -> DataFrame:
+    """Add the contacts of ``changes`` that were never welcomed to the sent log, and return them."""
     try:
         sent = spark.read.parquet(sent_log)
     except AnalysisException as exc:
         if not nothing_stored(exc):
             raise
         sent = None
-    emitted = welcome_once_per_contact(_changes(spark, tables_dir), sent)
     batch = uuid.uuid4().hex
-    logged = emitted.withColumn("batch", F.lit(batch))
+    logged = welcome_once_per_contact(changes, sent).withColumn("batch", F.lit(batch))
     logged.write.mode("append").parquet(sent_log)
     return spark.read.schema(logged.schema).parquet(sent_log).where(F.col("batch") == batch).drop("batch")
 

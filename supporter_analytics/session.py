@@ -16,13 +16,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session zone (the data's timestamps are
 # zone-less wall-clock times), adaptive execution for runtime join choice,
-# partition coalescing and skew splitting.
+# partition coalescing and skew splitting. Streams that count distinct members
+# remember every one of them, so their state lives on disk, not in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -1,21 +1,23 @@
 """Sinks: report tables, append-only logs, outboxes and versioned tables.
 
-Nothing here deletes or overwrites an existing folder: reports go to a fresh
-folder, logs are appended to, and a merged table is written as a new version
+Nothing here deletes or overwrites what an earlier run wrote: reports go to a fresh
+folder, logs are appended to, and a merged table is published as a new version
 next to the old ones.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
+_VERSION_DIR = re.compile(r"version=(\d+)")
 
 
 _NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
@@ -60,26 +62,56 @@ def read_log(spark: SparkSession, path: str, schema: StructType | str | None = N
         raise
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Store one full version of a table under ``root/version=<n>``."""
-    df.withColumn("version", F.lit(version).cast("long")).write.mode("append").partitionBy("version").parquet(root)
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of a path: the path, and what lists and renames on its file system."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(path)
+    return hadoop, place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest stored version number, or None when the table has none yet.
+def publish_version(df: DataFrame, root: str, version: int, unless_same_as: DataFrame | None = None) -> bool:
+    """Store one full version of a table as ``root/version=<n>``, all at once or not at all.
 
-    Read from the file index (folder names), without scanning any data.
+    The rows are written to a hidden folder, which then takes the version's
+    name. A job that dies while it writes leaves no version behind. Of two writers of the same number
+    the first one wins; the other gets False and has to start from the new
+    version. This needs a file system that renames folders in one step, such as HDFS.
+    Rows that equal those of ``unless_same_as`` are not published, which counts as done.
     """
+    spark = df.sparkSession
+    hidden = f"{root}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(hidden)
+    hadoop, source, files = _file_system(spark, hidden)
+    if unless_same_as is not None:
+        written = spark.read.schema(df.schema).parquet(hidden)
+        if written.count() == unless_same_as.count() and written.exceptAll(unless_same_as).isEmpty():
+            files.delete(source, True)
+            return True
+    target = hadoop.Path(f"{root}/version={version}")
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
     try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException as exc:
-        if nothing_stored(exc):
-            return None
-        raise
-    versions = [int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m]
-    return max(versions) if versions else None
+        context.rename(files.makeQualified(source), files.makeQualified(target), no_overwrite)
+    except Py4JJavaError as exc:
+        if not files.exists(target):
+            raise exc
+        files.delete(source, True)
+        return False
+    return True
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest published version number, or None when the table has none yet.
+
+    Only the names of the version folders are listed, no data files.
+    """
+    _, place, files = _file_system(spark, root)
+    if not files.exists(place):
+        return None
+    found = [_VERSION_DIR.fullmatch(status.getPath().getName()) for status in files.listStatus(place)]
+    return max((int(name.group(1)) for name in found if name), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """One stored version, without the version column (pruned to one folder)."""
-    return spark.read.parquet(root).where(F.col("version") == version).drop("version")
+    """One published version."""
+    return spark.read.parquet(f"{root}/version={version}")

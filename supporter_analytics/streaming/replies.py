@@ -11,14 +11,14 @@ per-broadcast increments per micro-batch:
 
 The running report is the sum of the increments, cheap to read at any time.
 There is no watermark: late replies count and nothing is dropped; the
-deduplication state grows with the distinct pairs (use the RocksDB state
-store on a cluster).
+deduplication state grows with the distinct pairs and lies on disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from supporter_analytics.functions.rules import is_true
@@ -69,19 +69,28 @@ def reply_counts(replies: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def run_reply_stream(spark: SparkSession, source: DataFrame, state_dir: str, campaign: int = CAMPAIGN,
-                     until_drained: bool = True) -> DataFrame:
-    """Process the feed into ``state_dir`` (increments and checkpoints); return the running counts."""
+def start_reply_stream(source: DataFrame, state_dir: str, campaign: int = CAMPAIGN, until_drained: bool = True) -> list[StreamingQuery]:
+    """Count the feed into ``state_dir``. With ``until_drained=False`` the returned queries keep running."""
     replies = campaign_replies(source, campaign)
-    write_partials(replies, reply_increments, f"{state_dir}/replies", f"{state_dir}/checkpoints/replies",
-                   until_drained)
     first_seen = replies.select("broadcast_id", "member_id").dropDuplicates(["broadcast_id", "member_id"])
-    write_partials(first_seen, member_increments, f"{state_dir}/members", f"{state_dir}/checkpoints/members",
-                   until_drained)
+    return [
+        write_partials(rows, count, ["broadcast_id"], f"{state_dir}/{name}", f"{state_dir}/checkpoints/{name}", until_drained)
+        for name, rows, count in (("replies", replies, reply_increments), ("members", first_seen, member_increments))
+    ]
+
+
+def stored_reply_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The running counts of all batches written to ``state_dir`` so far."""
     return reply_counts(read_partials(spark, f"{state_dir}/replies", REPLY_INCREMENTS),
                         read_partials(spark, f"{state_dir}/members", MEMBER_INCREMENTS))
 
 
+def run_reply_stream(spark: SparkSession, source: DataFrame, state_dir: str, campaign: int = CAMPAIGN) -> DataFrame:
+    """Process what the feed holds now and return the running counts."""
+    start_reply_stream(source, state_dir, campaign)
+    return stored_reply_counts(spark, state_dir)
+
+
 def run_broadcast_replies_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Read the text table as a stream, drain it and return the reply counts."""
     source = table_stream(spark, tables_dir, "text_messages", TEXT_MESSAGES)

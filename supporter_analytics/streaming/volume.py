@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from supporter_analytics.functions.dates import first_monday_on_or_after, ntz, week_start
@@ -52,14 +53,23 @@ def weekly_volume(partials: DataFrame) -> DataFrame:
     )
 
 
-def run_volume_stream(spark: SparkSession, source: DataFrame, state_dir: str, since=SINCE,
-                      until_drained: bool = True) -> DataFrame:
-    """Process the feed into ``state_dir`` (increments and checkpoint); return the weekly volume."""
-    write_partials(first_seen_ids(source, since), weekly_partials, f"{state_dir}/partials",
-                   f"{state_dir}/checkpoint", until_drained)
+def start_volume_stream(source: DataFrame, state_dir: str, since=SINCE, until_drained: bool = True) -> StreamingQuery:
+    """Count the feed into ``state_dir``. With ``until_drained=False`` the returned query keeps running."""
+    return write_partials(first_seen_ids(source, since), weekly_partials, ["week", "direction"], f"{state_dir}/partials",
+                          f"{state_dir}/checkpoint", until_drained)
+
+
+def stored_weekly_volume(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The weekly volume of all batches written to ``state_dir`` so far."""
     return weekly_volume(read_partials(spark, f"{state_dir}/partials", PARTIALS))
 
 
+def run_volume_stream(spark: SparkSession, source: DataFrame, state_dir: str, since=SINCE) -> DataFrame:
+    """Process what the feed holds now and return the weekly volume."""
+    start_volume_stream(source, state_dir, since)
+    return stored_weekly_volume(spark, state_dir)
+
+
 def run_weekly_message_volume_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Read the text table as a stream, drain it and return the weekly volume."""
     source = table_stream(spark, tables_dir, "text_messages", TEXT_MESSAGES)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from supporter_analytics.plans.welcome import CAMPAIGN, GROUP, qualifying_changes, to_payloads
+from supporter_analytics.plans.welcome import CAMPAIGN, GROUP, emit_once, qualifying_changes, to_payloads
 from supporter_analytics.schemas import CONTACT_CHANGES
 from supporter_analytics.session import new_run_dir
 from supporter_analytics.streaming.sinks import table_stream
@@ -54,6 +54,24 @@ def start_welcome_once_stream(changes: DataFrame, outbox: str, checkpoint: str,
     return query
 
 
+def welcome_new_files(changes: DataFrame, sent_log: str, checkpoint: str) -> StreamingQuery:
+    """One run over the change files that no earlier run has read; each contact is welcomed once.
+
+    The checkpoint remembers the files, so a run's work depends on what has arrived since
+    the last one and not on the length of the history. A change that arrives late is
+    in a new file and found, whatever its time. The files are marked as
+    read after their contacts are in the sent log: a run that stops in between reads
+    them again and finds the contacts already there.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        emit_once(batch.sparkSession, batch, sent_log)
+
+    query = changes.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
 def run_welcome_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the change table into an outbox, drain it and return the outbox."""
     state_dir = state_dir or new_run_dir(spark, "welcome_stream")

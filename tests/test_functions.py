@@ -70,8 +70,13 @@ def test_rule_columns(spark):
 
 
 def test_name_casing_of_letters_with_other_capitals(spark):
-    names = spark.createDataFrame([("DİNÇER",), ("ßa",), ("İnci ßß",)], "name string")
+    names = spark.createDataFrame([("DİNÇER",), ("İnci",), ("mary-jane o'NEIL",)], "name string")
     once = proper_case("name")
     for row in names.select("name", once.alias("once"), proper_case(once).alias("twice"), proper_case(F.upper("name")).alias("upper"),
                             proper_case(F.lower("name")).alias("lower")).collect():
         assert row.once == row.twice == row.upper == row.lower
+
+
+@pytest.mark.parametrize("name,expected", [("Groß", "Groß"), ("gROß-ßa", "Groß-ßa"), ("GROẞ", "Groß"), ("ŉa", "ŉa")])
+def test_letters_without_a_single_capital_stay(spark, name, expected):
+    assert spark.createDataFrame([(name,)], "name string").select(proper_case("name").alias("n")).first().n == expected

@@ -3,7 +3,7 @@ from datetime import datetime
 
 from supporter_analytics.plans import messaging
 from supporter_analytics.schemas import CONTACT_CHANGES, TEXT_MESSAGES
-from supporter_analytics.streaming import replies, volume, welcome
+from supporter_analytics.streaming import replies, sinks, volume, welcome
 from supporter_analytics.streaming.sinks import file_stream
 
 from compare import assert_same_rows, by_week, rows_of_spark, weekly_texts
@@ -125,3 +125,54 @@ def test_streams_of_empty_tables(spark, sf_dir, tmp_path):
     for job in (replies.run_broadcast_replies_stream, volume.run_weekly_message_volume_stream, welcome.run_welcome_stream):
         found = job(spark, str(tmp_path))
         assert found.columns == job(spark, sf_dir).columns and found.count() == 0
+
+
+def test_a_second_run_reads_only_new_files(spark, tmp_path):
+    feed, log, marks = (str(tmp_path / name) for name in ("changes", "sent", "marks"))
+    os.makedirs(feed)
+    # made-up changes of invented contacts; contact 3's change is older than all others and arrives last
+    change = lambda vanid, day: (vanid, "A", None, "555", 1.0, day, D(f"{day} 10:00"), False)
+    source = lambda: spark.readStream.schema(CONTACT_CHANGES).option("recursiveFileLookup", "true").parquet(feed)
+    read = lambda: sum(p.numInputRows for p in welcome.welcome_new_files(source(), log, marks).recentProgress)
+    write_batch(spark, feed, 0, [change(1, "2021-08-02"), change(2, "2021-08-03")], CONTACT_CHANGES)
+    assert read() > 0
+    write_batch(spark, feed, 1, [change(1, "2021-08-04"), change(3, "2021-07-01")], CONTACT_CHANGES)
+    seen = []
+    emit = welcome.emit_once
+    welcome.emit_once = lambda session, batch, path: (seen.extend(r.VanID for r in batch.collect()), emit(session, batch, path))
+    try:
+        read()
+    finally:
+        welcome.emit_once = emit
+    assert sorted(seen) == [1, 3]
+    assert read() == 0
+    assert sorted(r.vanid for r in spark.read.parquet(log).collect()) == [1, 2, 3]
+
+
+def test_readers_open_few_files_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_TOGETHER", 3)
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    os.makedirs(feed)
+    for n in range(10):
+        write_batch(spark, feed, n, [text(n, "incoming", n % 2, n % 3, "2021-02-01 10:00")], TEXT_MESSAGES)
+    source = spark.readStream.schema(TEXT_MESSAGES).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(feed)
+    found = replies.run_reply_stream(spark, source, state)
+    assert {r.broadcast_id: (r.responses, r.unique_respondents) for r in found.collect()} == {0: (5, 3), 1: (5, 3)}
+    assert len(sinks.read_partials(spark, f"{state}/replies", replies.REPLY_INCREMENTS).inputFiles()) <= 4
+
+
+def test_continuous_streams_hand_over_their_queries(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    os.makedirs(feed)
+    write_batch(spark, feed, 0, BATCHES[0], TEXT_MESSAGES)
+    source = spark.readStream.schema(TEXT_MESSAGES).option("recursiveFileLookup", "true").parquet(feed)
+    queries = replies.start_reply_stream(source, state, until_drained=False)
+    try:
+        for query in queries:
+            assert query.isActive
+            query.processAllAvailable()
+        assert [(r.broadcast_id, r.responses) for r in replies.stored_reply_counts(spark, state).collect()] == [(9, 1)]
+    finally:
+        for query in queries:
+            query.stop()
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

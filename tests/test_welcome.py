@@ -4,9 +4,11 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from supporter_analytics.plans import welcome
 from supporter_analytics.schemas import CONTACT_CHANGES
+from supporter_analytics.sources.sinks import latest_version, publish_version, read_version
 from supporter_analytics.sources.tables import read_table
 
 from compare import assert_same_rows, duck_for, rows_of_duck
@@ -97,6 +99,30 @@ def test_sent_log_merge_is_idempotent(spark, tmp_path):
     assert first[0][1:] == (D("2021-08-20 13:00"), D("2021-08-20 15:00"), "555")
 
 
+def test_sent_log_ignores_a_half_written_version(spark, tmp_path):
+    df, root = spark.createDataFrame(CHANGES, CONTACT_CHANGES), str(tmp_path / "log")
+    first = welcome.upsert_sent_log(spark, df.where("VanID = 1"), root).collect()
+    df.write.parquet(f"{root}/_new-stopped")  # what a job leaves that dies while it writes
+    assert latest_version(spark, root) == 1 and read_version(spark, root, 1).collect() == first
+    assert {r.vanid for r in welcome.upsert_sent_log(spark, df, root).collect()} == {1, 2, 6}
+
+
+def test_two_writers_cannot_publish_one_version(spark, tmp_path, monkeypatch):
+    df, root = spark.createDataFrame(CHANGES, CONTACT_CHANGES), str(tmp_path / "log")
+    assert publish_version(spark.range(3), str(tmp_path / "ids"), 1) and not publish_version(spark.range(5), str(tmp_path / "ids"), 1)
+    assert read_version(spark, str(tmp_path / "ids"), 1).count() == 3
+    merge, late = welcome.merge_sent_log, [df.where("VanID = 2")]
+
+    def merge_while_another_job_publishes(log, changes):
+        if late:
+            welcome.upsert_sent_log(spark, late.pop(), root)
+        return merge(log, changes)
+
+    monkeypatch.setattr(welcome, "merge_sent_log", merge_while_another_job_publishes)
+    assert {r.vanid for r in welcome.upsert_sent_log(spark, df.where("VanID = 1"), root).collect()} == {1, 2}
+    assert latest_version(spark, root) == 2
+
+
 def test_once_per_contact_survives_restart(spark, tmp_path, sf_dir):
     log = str(tmp_path / "sent")
     emitted = welcome.run_welcome_once_per_contact(spark, sf_dir, sent_log=log)
@@ -115,7 +141,16 @@ def test_send_outcomes_keep_going(spark):
         return 201
 
     rows = welcome.welcome_send_outcomes(outbox, flaky_service).collect()
-    assert {(r["status"], r["ok"]) for r in rows} == {(None, False), (201, True)} and len(rows) == 2
+    assert {(r["status"], r["ok"], r["error"]) for r in rows} == {(None, False, "timed out"), (201, True, None)} and len(rows) == 2
+
+
+def test_outbox_run_counts_its_stages_while_writing(spark, sf_dir, tmp_path):
+    log = str(tmp_path / "counts")
+    for as_of in (D("2021-08-20 16:00"), D("2021-08-20 20:00")):
+        sent = welcome.run_welcome_outbox(spark, sf_dir, output=str(tmp_path / f"outbox{as_of.hour}"), as_of=as_of, counts_log=log)
+        row = spark.read.parquet(log).where(F.col("as_of") == F.lit(as_of.isoformat()).cast("timestamp_ntz")).drop("as_of").first()
+        assert row == welcome.welcome_funnel_counts(read_table(spark, sf_dir, "contact_changes"), as_of).first()
+        assert row.to_send == sent.count()
 
 
 def test_empty_window_gives_empty_outbox(spark, sf_dir, tmp_path):
