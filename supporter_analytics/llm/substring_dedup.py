@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from supporter_analytics.llm import words as W
 from supporter_analytics.llm.storage import extended, stored
+from supporter_analytics.operators.joins import split_join
 
 PREFIX = 8
 # Occurrences up to which a prefix's suffixes form one subtree.
@@ -212,9 +213,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     row = "_row struct<a: bigint, b: int>"
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     filed = docs.select("_row", "doc_id", "text").mapInArrow(_prefixes(length), f"{row}, doc_id {doc_id}, prefix long")
-    counts = filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
+    counts = stored(filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1"), "prefix_counts")
     large = F.col("n") > LARGEST_GROUP
-    lists = filed.join(counts, "prefix").groupBy("_row").agg(
+    frequent = split_join(filed, counts, "prefix", "inner", spread_by=["_row", "doc_id"], weight="n")
+    lists = frequent.groupBy("_row").agg(
         F.collect_set(F.when(~large, F.col("prefix"))).alias("small"), F.collect_set(F.when(large, F.col("prefix"))).alias("large"),
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
     )
@@ -230,8 +232,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         .mapInArrow(_build_subtrees(length), f"{row}, first long, last long")
     )
     full = listed.where(F.size("large") > 0).mapInArrow(_full_prefixes(length), f"{row}, start long, full long, check long")
-    often = full.groupBy("full", "check").agg(F.count("*").alias("n")).where("n > 1")
-    counted = full.join(often, ["full", "check"]).select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
+    often = stored(full.groupBy("full", "check").agg(F.count("*").alias("n")).where("n > 1"), "passage_counts")
+    counted = split_join(full, often, ["full", "check"], "inner", spread_by=["_row", "start"], weight="n").select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
     ranges = small.union(counted).union(copied).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = extended(docs.drop("_row").schema, "n_words long, n_removed long, kept_text string")
     return docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema)
