@@ -65,9 +65,10 @@ class WordScores(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without a letter or a model."""
-        words = WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # Signs like ½ pass for words, but are no letters.
+        if not any(map(str.isalpha, text or "")) or not self.model.languages:
             return UNKNOWN, 0.0
+        words = WORD.findall(text.lower())
         total = np.zeros(len(self.model.languages))
         for first in range(0, len(words), REMEMBERED):
             part = words[first : first + REMEMBERED]
