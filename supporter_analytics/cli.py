@@ -16,12 +16,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from supporter_analytics.plans import attendance, giving, growth, messaging, relationships, report_pack, supporters, welcome
+from supporter_analytics.plans import attendance, giving, growth, messaging, outreach, relationships, report_pack, supporters, welcome
 from supporter_analytics.session import build_session
 from supporter_analytics.streaming import replies, volume
 from supporter_analytics.streaming import welcome as welcome_stream
 
-JOB_MODULES = (attendance, giving, growth, messaging, relationships, report_pack, supporters, welcome, replies, volume, welcome_stream)
+JOB_MODULES = (attendance, giving, growth, messaging, outreach, relationships, report_pack, supporters, welcome, replies, volume, welcome_stream)
 
 
 # Jobs that need more than a tables folder (a client, logs or a stream source).

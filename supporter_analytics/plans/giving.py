@@ -521,6 +521,24 @@ def donor_retention_by_year(ledger: DataFrame) -> DataFrame:
     )
 
 
+def donor_giving_gaps(contributions: DataFrame) -> DataFrame:
+    """Donors by the longest time between two days on which they gave, longest first.
+
+    Gifts are reduced to days first, so a donor has at most one row a day in
+    the window. The time since the last gift is not a gap.
+    """
+    days = _valid(contributions).select("vanid", F.to_date("datereceived").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("vanid").orderBy("day"))
+    gaps = days.withColumn("gap", F.struct(F.date_diff("day", before).alias("days"), before.alias("start"), F.col("day").alias("end")))
+    per_donor = gaps.groupBy("vanid").agg(
+        F.count(F.lit(1)).alias("gift_days"), F.max("gap").alias("longest"), F.max("day").alias("last_gift_day")
+    )
+    return per_donor.where("gift_days > 1").select(
+        "vanid", "gift_days", F.col("longest.days").alias("longest_gap_days"), F.col("longest.start").alias("gap_from"),
+        F.col("longest.end").alias("gap_to"), "last_gift_day",
+    ).orderBy(F.desc("longest_gap_days"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _c(spark, d):
@@ -556,6 +574,11 @@ def run_donor_most_recent_gift(spark: SparkSession, tables_dir: str) -> DataFram
     return donor_most_recent_gift(gift_ledger(_c(spark, tables_dir)))
 
 
+def run_donor_giving_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors by their longest time between two gifts."""
+    return donor_giving_gaps(_c(spark, tables_dir))
+
+
 def run_donor_latest_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact's most recently modified address."""
     return donor_latest_address(_p(spark, tables_dir))
