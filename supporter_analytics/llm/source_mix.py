@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supporter_analytics.llm.storage import stored
+from supporter_analytics.llm.storage import put_back, set_aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The seeded order is a number of this many bits, searched eight bits at a time.
@@ -113,6 +113,7 @@ def mix_sources(
     An empty table gives an empty result. Reruns agree. The driver holds some
     hundred sums for each source and no documents.
     """
+    docs = set_aside(docs, "doc_id", "text", "source")
     sizes = stored(_with_sizes(docs, seed).select("source", "_order", "size"), "source_mix_sizes")
     totals = {r.source: r.words for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     ranked = sorted(totals, key=lambda s: (s is None, s or ""))
@@ -133,8 +134,8 @@ def mix_sources(
         .when(F.col("_order") == F.col("_edge"), F.least("size", "_edge_words"))
         .otherwise(0)
     )
-    return (
-        _with_sizes(docs.drop("source_size", "target", "taken"), seed)
+    return put_back(
+        _with_sizes(docs, seed)
         .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("taken", F.col("_whole") * F.col("size") + again)
         .drop("_order", "_source", "_whole", "_edge", "_edge_words")
@@ -144,14 +145,15 @@ def mix_sources(
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Write out the mix: each document as often as taken, the last time perhaps only its first words.
 
-    ``mixed`` comes from ``mix_sources``. The texts keep their white space.
+    ``mixed`` comes from ``mix_sources``, whose columns are dropped. The texts keep their white space.
     """
-    copies = F.expr("CASE WHEN taken > 0 THEN sequence(1L, CAST(ceil(taken / size) AS BIGINT)) END")
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
+    mixed = set_aside(mixed, "doc_id", "text", "size", "taken").withColumnRenamed("size", "_size").withColumnRenamed("taken", "_taken")
+    copies = F.expr("CASE WHEN _taken > 0 THEN sequence(1L, CAST(ceil(_taken / _size) AS BIGINT)) END")
+    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     first_words = F.array_join(F.slice(pieces, 1, left.cast("int")), "")
-    return (
+    return put_back(
         mixed.withColumn("_copy", F.explode(copies))
-        .withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(first_words))
-        .drop("_copy", "size", "source_size", "target", "taken")
-    )
+        .withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(first_words))
+        .drop("_copy", "_size", "_taken")
+    ).drop("source_size", "target")

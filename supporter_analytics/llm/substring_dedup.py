@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supporter_analytics.llm import words as W
-from supporter_analytics.llm.storage import extended, stored
+from supporter_analytics.llm.storage import extended, put_back, set_aside, stored
 from supporter_analytics.operators.joins import split_join
 
 PREFIX = 8
@@ -205,11 +205,11 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     All occurrences go, the first included, also those within one text and those
     that overlap. Passages are judged on the texts as they come in. Adds
     ``n_words``, ``n_removed`` and ``kept_text`` (the kept words with single
-    blanks); columns of these names are replaced. Every row is kept: a null,
+    blanks); columns of these names are replaced, all others kept. Every row is kept: a null,
     empty or short text loses nothing by itself, and a repeated row is a copy
-    like any other. ``length`` must be at least 9.
+    like any other. An empty table stays empty. ``length`` must be at least 9.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_row", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
+    docs = set_aside(docs, "doc_id", "text").withColumn("_row", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
     row = "_row struct<a: bigint, b: int>"
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     filed = docs.select("_row", "doc_id", "text").mapInArrow(_prefixes(length), f"{row}, doc_id {doc_id}, prefix long")
@@ -236,4 +236,4 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     counted = split_join(full, often, ["full", "check"], "inner", spread_by=["_row", "start"], weight="n").select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
     ranges = small.union(counted).union(copied).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = extended(docs.drop("_row").schema, "n_words long, n_removed long, kept_text string")
-    return docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema)
+    return put_back(docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema))
