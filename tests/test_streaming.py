@@ -1,4 +1,5 @@
 import os
+import time
 from datetime import datetime
 
 from supporter_analytics.plans import messaging
@@ -170,7 +171,8 @@ def test_continuous_streams_hand_over_their_queries(spark, tmp_path):
     try:
         for query in queries:
             assert query.isActive
-            query.processAllAvailable()
+            while not query.recentProgress:
+                time.sleep(0.2)
         assert [(r.broadcast_id, r.responses) for r in replies.stored_reply_counts(spark, state).collect()] == [(9, 1)]
     finally:
         for query in queries:
