@@ -3,20 +3,22 @@
 A passage of ``length`` words that occurs twice is an inner node, ``length``
 words deep, of the suffix tree of the corpus. The whole tree fits no machine, so
 the suffixes are split by their prefixes into groups, and each group's subtree
-is built in memory. Prefixes have two lengths:
-
-* Usually a few words. Every passage is filed under one prefix within it: the
-  one with the smallest hash. Equal passages pick equal prefixes, so one in
-  about fifteen words begins a group's entry, and a prefix that occurs once in
-  the corpus needs no subtree.
-* Prefixes with very many occurrences, as in a passage that half the corpus
-  quotes, are extended to the full ``length``. Such a prefix is itself the node
-  looked for, and it is enough to count it.
+is built in memory.
+
+Every passage is filed under one prefix within it: the one with the smallest
+hash. Equal passages pick equal prefixes, and neighbouring passages mostly share
+theirs, so few words begin a group's entry, and a prefix that occurs once in the
+corpus needs no subtree. Prefixes start at a few words. Where one has too many
+occurrences for memory, as in a passage that half the corpus quotes, its passages
+are filed again under longer prefixes, step by step, until each group fits. A
+prefix that has grown to the whole ``length`` is itself the node looked for:
+nothing is left below it to sort, and its occurrences are the repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 
 from supporter_analytics.llm import words as W
 from supporter_analytics.llm.storage import extended, put_back, set_aside, stored
-from supporter_analytics.operators.joins import split_join
+from supporter_analytics.operators.joins import rows_of, split_join
 
 PREFIX = 8
-# Occurrences up to which a prefix's suffixes form one subtree.
+# Occurrences up to which a prefix's suffixes form one subtree; beyond them the prefix grows.
 LARGEST_GROUP = 500
 
 
@@ -44,15 +46,19 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
-def _passages(words: W.Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's first word, the place and hash of the prefix it is filed under, and the words' hashes."""
-    hashes = W.word_hashes(words)
+def _passages(words: W.Words, hashes: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's first word, and the place and hash of the prefix of ``size`` words it is filed under."""
     start = W.grams_inside(words, length)
     if not len(start):
-        return start, start, hashes[:0], hashes
-    grams = W.gram_hashes(hashes, PREFIX)
-    place = _lowest(grams, length - PREFIX + 1)[start]
-    return start, place, grams[place], hashes
+        return start, start, start
+    grams = W.gram_hashes(hashes, size)
+    place = _lowest(grams, length - size + 1)[start]
+    return start, place, W.signed(grams[place])
+
+
+def _lengthened(size: int, length: int) -> int:
+    """The next size of a prefix: twice as many words, or the whole passage if that would leave little of it."""
+    return 2 * size if 3 * size <= length else length
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,39 +68,37 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:], len(new)) - 1
 
 
-def _prefixes(length: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in W.chunks(batch, "text"):
-                words = W.split_words(data, offsets, W.SPACED)
-                start, place, prefix, _ = _passages(words, length)
-                if len(start):
-                    text = words.text_of_word()[start]
-                    first, _ = _runs(text, place)
-                    own = [rows.column(name).take(pa.array(text[first])) for name in ("_row", "doc_id")]
-                    yield pa.RecordBatch.from_arrays([*own, pa.array(W.signed(prefix[first]))], ["_row", "doc_id", "prefix"])
-
-    return find
-
-
-def _listed_passages(batch: pa.RecordBatch, length: int, column: str) -> Iterator[tuple]:
-    """Passages of each text that are filed under one of the prefixes listed in ``column``."""
+def _listed_passages(batch: pa.RecordBatch, length: int, size: int, column: str | None) -> Iterator[tuple]:
+    """Passages of each text: all, or those whose prefix of ``size`` words is listed in ``column``."""
     for rows, data, offsets in W.chunks(batch, "text"):
         words = W.split_words(data, offsets, W.SPACED)
-        start, place, prefix, hashes = _passages(words, length)
-        if not len(start):
-            continue
-        text, listed = words.text_of_word()[start], rows.column(column)
+        hashes = W.word_hashes(words)
+        start, place, prefix = _passages(words, hashes, length, size)
         # A prefix that only another text of the chunk lists may pass too; it is looked up all the same.
-        keep = np.isin(W.signed(prefix), listed.flatten().to_numpy())
+        keep = np.isin(prefix, rows.column(column).flatten().to_numpy()) if column else np.ones(len(start), bool)
         if keep.any():
-            yield rows, words, hashes, start[keep], place[keep], W.signed(prefix)[keep], text[keep]
+            yield rows, words, hashes, start[keep], place[keep], prefix[keep], words.text_of_word()[start[keep]]
+
+
+def _prefixes(length: int, size: int, shorter: int | None):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, words, hashes, start, place, prefix, text in _listed_passages(batch, length, shorter or size, "large" if shorter else None):
+                if shorter:
+                    every, place, prefix = _passages(words, hashes, length, size)
+                    among = np.searchsorted(every, start)
+                    place, prefix = place[among], prefix[among]
+                first, _ = _runs(text, place)
+                own = [rows.column(name).take(pa.array(text[first])) for name in ("_row", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(prefix[first])], ["_row", "doc_id", "prefix"])
+
+    return find
 
 
-def _suffixes(length: int):
+def _suffixes(length: int, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, words, _, start, place, prefix, text in _listed_passages(batch, length, "small"):
+            for rows, words, _, start, place, prefix, text in _listed_passages(batch, length, size, "small"):
                 first, last = _runs(text, place)
                 raw = words.data.tobytes()
                 begin, end = words.start[start[first]], words.end[start[last] + length - 1]
@@ -111,10 +115,10 @@ def _suffixes(length: int):
     return cut
 
 
-def _full_prefixes(length: int):
+def _full_prefixes(length: int, shorter: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, words, hashes, start, _, _, text in _listed_passages(batch, length, "large"):
+            for rows, words, hashes, start, _, _, text in _listed_passages(batch, length, shorter, "large"):
                 two = [W.stretch_hashes(h, start, start + length) for h in (hashes, W.mix(hashes ^ np.uint64(0x5BD1E995)))]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("_row").take(pa.array(text)), pa.array(start - words.first[text]), *(pa.array(W.signed(h)) for h in two)],
@@ -212,28 +216,48 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     docs = set_aside(docs, "doc_id", "text").withColumn("_row", F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
     row = "_row struct<a: bigint, b: int>"
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    filed = docs.select("_row", "doc_id", "text").mapInArrow(_prefixes(length), f"{row}, doc_id {doc_id}, prefix long")
-    counts = stored(filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1"), "prefix_counts")
-    large = F.col("n") > LARGEST_GROUP
-    frequent = split_join(filed, counts, "prefix", "inner", spread_by=["_row", "doc_id"], weight="n")
-    lists = frequent.groupBy("_row").agg(
-        F.collect_set(F.when(~large, F.col("prefix"))).alias("small"), F.collect_set(F.when(large, F.col("prefix"))).alias("large"),
-        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
-    )
-    lists = stored(lists, "repeated_prefixes")
-    # A text with copies repeats from end to end, so one of them is enough to compare with other texts.
-    copied = lists.where("_first < _last").select("_row", F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last"))
-    listed = docs.join(lists, "_row").where(F.col("doc_id").eqNullSafe(F.col("_first"))).drop("_first", "_last")
-    small = (
-        listed.where(F.size("small") > 0)
-        .mapInArrow(_suffixes(length), f"{row}, prefix long, start long, words binary")
-        .repartition("prefix")
-        .sortWithinPartitions("prefix")
-        .mapInArrow(_build_subtrees(length), f"{row}, first long, last long")
-    )
-    full = listed.where(F.size("large") > 0).mapInArrow(_full_prefixes(length), f"{row}, start long, full long, check long")
+    texts, size, shorter, found = docs.select("_row", "doc_id", "text"), PREFIX, None, []
+    while size < length:
+        filed = texts.mapInArrow(_prefixes(length, size, shorter), f"{row}, doc_id {doc_id}, prefix long")
+        lists = _repeated_prefixes(filed, size)
+        if not found:
+            # A text with copies repeats from end to end, so one of them is enough to compare with other texts.
+            found.append(lists.where("_copied").select("_row", F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last")))
+        one_of_each = F.col("doc_id").eqNullSafe(F.col("_first"))
+        found.append(
+            texts.drop("large").join(lists.where(F.size("small") > 0), "_row").where(one_of_each)
+            .mapInArrow(_suffixes(length, size), f"{row}, prefix long, start long, words binary")
+            .repartition("prefix")
+            .sortWithinPartitions("prefix")
+            .mapInArrow(_build_subtrees(length), f"{row}, first long, last long")
+        )
+        crowded = lists.where(F.size("large") > 0).select("_row", "_first", "large")
+        texts = rows_of(texts.drop("large"), crowded, "_row").join(crowded, "_row").where(one_of_each).drop("_first")
+        texts = stored(texts, "texts_of_frequent_prefixes")
+        size, shorter = _lengthened(size, length), size
+        if texts.isEmpty():
+            break
+    full = texts.mapInArrow(_full_prefixes(length, shorter), f"{row}, start long, full long, check long")
     often = stored(full.groupBy("full", "check").agg(F.count("*").alias("n")).where("n > 1"), "passage_counts")
-    counted = split_join(full, often, ["full", "check"], "inner", spread_by=["_row", "start"], weight="n").select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
-    ranges = small.union(counted).union(copied).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
+    found.append(
+        split_join(full, often, ["full", "check"], "inner", spread_by=["_row", "start"], weight="n")
+        .select("_row", F.col("start").alias("first"), F.col("start").alias("last"))
+    )
+    ranges = reduce(DataFrame.union, found).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = extended(docs.drop("_row").schema, "n_words long, n_removed long, kept_text string")
     return put_back(docs.join(ranges, "_row", "left").mapInArrow(_without(length), schema))
+
+
+def _repeated_prefixes(filed: DataFrame, size: int) -> DataFrame:
+    """For each text, its prefixes that occur more than once: ``small`` ones fit a subtree, ``large`` ones have to grow.
+
+    ``_first`` is the smallest id with that text, and ``_copied`` tells whether another one has it too.
+    """
+    counts = stored(filed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1"), f"prefix_counts_{size}")
+    fits = F.col("n") <= LARGEST_GROUP
+    ids = F.min("doc_id"), F.max("doc_id"), F.bool_or(F.col("doc_id").isNull())
+    lists = split_join(filed, counts, "prefix", "inner", spread_by=["_row", "doc_id"], weight="n").groupBy("_row").agg(
+        F.collect_set(F.when(fits, F.col("prefix"))).alias("small"), F.collect_set(F.when(~fits, F.col("prefix"))).alias("large"),
+        ids[0].alias("_first"), ((ids[0] < ids[1]) | (ids[0].isNotNull() & ids[2])).alias("_copied"),
+    )
+    return stored(lists, f"repeated_prefixes_{size}")
