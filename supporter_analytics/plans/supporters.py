@@ -1,5 +1,5 @@
-"""Supporters across systems: one activity profile per contact, and which
-contact a text-list member is.
+"""Supporters across systems: one activity profile per contact, which contact a
+text-list member is, and which contacts may be one person.
 
 Each activity is reduced to one row per contact before it is joined, so the
 activities never multiply each other's rows.
@@ -7,13 +7,18 @@ activities never multiply each other's rows.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supporter_analytics.functions.rules import standing_unsubscribe
+from supporter_analytics.operators.components import connected_components
 from supporter_analytics.operators.joins import split_join
 from supporter_analytics.plans.attendance import completed_entries
 from supporter_analytics.plans.giving import gift_ledger
+from supporter_analytics.session import new_run_dir
+from supporter_analytics.sources.sinks import write_report
 from supporter_analytics.sources.tables import read_table
 
 
@@ -82,6 +87,35 @@ def text_list_contact_match(members: DataFrame, contacts: DataFrame) -> DataFram
     )
 
 
+def email_address(col: Column | str) -> Column:
+    """An e-mail address without outer spaces, A to Z in lower case; NULL without an at sign."""
+    address = F.translate(F.trim(col), ascii_uppercase, ascii_lowercase)
+    return F.when(F.contains(address, F.lit("@")), address)
+
+
+def contact_duplicates(contacts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Contacts that share a phone number or an e-mail address, directly or through others.
+
+    One row per contact in a group of two or more; the group is named by its
+    smallest ``vanid``. Each number or address links its contacts to the
+    smallest of them, so a number that very many contacts share costs one link
+    for each, not one for each pair.
+    """
+    spark = contacts.sparkSession
+    known = contacts.select("vanid").distinct()
+    phones = contacts.select("vanid", phone_number("phone").alias("reached_at"))
+    emails = subscriptions.select("vanid", email_address("email").alias("reached_at")).join(known, "vanid", "left_semi")
+    reached = phones.union(emails).where("reached_at IS NOT NULL").distinct()
+    shared = reached.groupBy("reached_at").agg(F.min("vanid").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = write_report(shared, new_run_dir(spark, "shared_addresses"))
+    links = split_join(reached, shared, "reached_at", "inner", spread_by=["vanid"], weight="n")
+    groups = connected_components(links.select(F.col("vanid").alias("a"), "b")).withColumnRenamed("component_id", "group_id")
+    sizes = write_report(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), new_run_dir(spark, "group_sizes"))
+    return split_join(groups, sizes, "group_id", "inner", spread_by=["id"], weight="group_size").select(
+        F.col("id").alias("vanid"), "group_id", "group_size"
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_supporter_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +129,11 @@ def run_text_list_contact_match(spark: SparkSession, tables_dir: str) -> DataFra
     return text_list_contact_match(read_table(spark, tables_dir, "text_members"), read_table(spark, tables_dir, "contacts"))
 
 
+def run_contact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of contacts that may be one person, for staff to review and merge."""
+    return contact_duplicates(read_table(spark, tables_dir, "contacts"), read_table(spark, tables_dir, "email_subscriptions"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the same results, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
