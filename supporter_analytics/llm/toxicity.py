@@ -97,8 +97,9 @@ def fit_toxicity(
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     Of the labels only the toxic documents and their share among all labels are
-    used. About ``toxic_texts`` confirmed and ``unlabelled_texts`` other whole
-    texts are drawn by a hash of the id (all, if there are fewer). The
+    used. About ``toxic_texts`` confirmed ones and ``unlabelled_texts`` of all whole
+    texts are drawn by a hash of the id (all, if there are fewer); a confirmed text
+    may be drawn as an unlabelled one too, so that these have toxic texts in their usual share. The
     ``vocabulary`` words whose frequency differs most surely between the two
     become the features. So the work on the driver does not depend on the size of the
     corpus. Without a toxic label, every text scores near 0.
@@ -110,11 +111,11 @@ def fit_toxicity(
     prior = min(0.9, known.toxic / known.n)
     confirmed = labels.where((F.col("toxic") == 1) & (order < int(1e6 * toxic_texts / known.toxic))).select("doc_id").distinct()
     sampled = order < int(1e6 * unlabelled_texts / max(1, docs.count()))
+    drawn_as = F.filter(F.array(F.when(F.col("toxic"), True), F.when(sampled, False)), lambda toxic: toxic.isNotNull())
     examples = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(confirmed.withColumn("toxic", F.lit(True))), "doc_id", "left")
-        .where(F.col("toxic") | sampled)
-        .select("doc_id", "text", F.coalesce("toxic", F.lit(False)).alias("toxic"))
+        .select("doc_id", "text", F.explode(drawn_as).alias("toxic"))
         .mapInArrow(_distinct_words, extended(docs.schema["doc_id"], "toxic boolean, words array<string>")),
         "toxicity_examples",
     )
