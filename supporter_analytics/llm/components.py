@@ -1,13 +1,8 @@
-"""Connected components of links: within one task, and across a cluster."""
+"""Connected components of links within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from supporter_analytics.llm.storage import stored
-from supporter_analytics.operators.joins import split_join
 
 
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -21,33 +16,3 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         apart = labels[a] != labels[b]
         a, b = a[apart], b[apart]
     return labels
-
-
-def _with_lowest(links: DataFrame) -> DataFrame:
-    """Add ``m``, the smallest ``b`` of each ``a``. The links of a centre are spread over many tasks."""
-    lowest = stored(links.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "lowest")
-    return split_join(links, lowest, "a", "inner", spread_by=["b"], weight="n").drop("n")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For every id in the links (``a``, ``b``), the smallest id it is connected to.
-
-    Returns ``id`` and ``component_id``. In each round, every id hands its larger
-    neighbours, then its smaller ones, on to the smallest neighbour it knows.
-    Groups turn into stars within a few rounds, also long chains. Smallest
-    neighbours are found by aggregation, and the joins split a centre with
-    very many neighbours, so no task needs all links of an id.
-    """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        larger = _with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-        larger = larger.where("a <> b").distinct()
-        smaller = _with_lowest(larger).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-        links = stored(smaller.where("a <> b").distinct(), "links")
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(links.select("b", "b").distinct())

@@ -18,9 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supporter_analytics.llm.components import connected_components, join_labels
+from supporter_analytics.llm.components import join_labels
 from supporter_analytics.llm.storage import stored
 from supporter_analytics.llm.vectors import packed, unpacked, usable_vectors, vector_hashes
+from supporter_analytics.operators.components import connected_components
 
 DIRECTIONS = 4
 INTERVAL = 800
