@@ -20,26 +20,30 @@ from pyspark.sql import functions as F
 
 from supporter_analytics.llm.components import join_labels
 from supporter_analytics.llm.storage import stored
-from supporter_analytics.llm.vectors import packed, unpacked, usable_vectors, vector_hashes
+from supporter_analytics.llm.vectors import packed, unpacked, usable_vectors, usual_length, vector_hashes
 from supporter_analytics.operators.components import connected_components
 
 DIRECTIONS = 4
+# Of these, the ones whose cells decide which intervals meet at all.
+MATCHED = 3
 INTERVAL = 800
 LEAF = 100
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, vectors = usable_vectors(batch.column("embedding"))
-        if len(rows):
+        for rows, vectors in usable_vectors(batch.column("embedding")):
             unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             own = [batch.column(name).take(pa.array(rows)) for name in ("vec_id", "label")]
-            yield pa.RecordBatch.from_arrays([*own, *(pa.array(h) for h in vector_hashes(unit)), packed(unit)], ["vec_id", "label", "h1", "h2", "unit"])
+            length = pa.array(np.full(len(rows), unit.shape[1], np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*own, *(pa.array(h) for h in vector_hashes(unit)), length, packed(unit)], ["vec_id", "label", "h1", "h2", "length", "unit"]
+            )
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of one task's vectors and of their products, by width."""
+    """Sums of one task's vectors and of their products."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         if len(batch):
@@ -70,6 +74,30 @@ def _in_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "interval"])
 
 
+def _close_intervals(boxes: DataFrame, reach: float) -> DataFrame:
+    """Pairs of intervals of one label (``low`` <= ``high``) whose boxes are at most ``reach`` apart, each once.
+
+    Boxes meet in the cells that they cover in several directions, one of them with a margin of one cell.
+    A pair that meets in many cells counts in the first of them.
+    """
+    width, directions = reach + 1e-8, range(MATCHED)
+    cell = lambda side: F.floor(F.col(side) / width)
+
+    def covering(margin: int) -> DataFrame:
+        covered = boxes
+        for i in directions:
+            first, last = cell(f"low{i}") - margin, cell(f"high{i}") + margin
+            covered = covered.withColumn(f"first{i}", first).withColumn(f"cell{i}", F.explode(F.sequence(first, last)))
+        return covered
+
+    gaps = [F.greatest(F.lit(0.0), F.col(f"a.low{i}") - F.col(f"b.high{i}"), F.col(f"b.low{i}") - F.col(f"a.high{i}")) for i in range(DIRECTIONS)]
+    met = covering(0).alias("a").join(covering(1).alias("b"), ["label", *(f"cell{i}" for i in directions)])
+    for i in directions:
+        met = met.where(F.col(f"cell{i}") == F.greatest(f"a.first{i}", f"b.first{i}"))
+    near = sum((g * g for g in gaps), F.lit(0.0)) <= (reach + 1e-9) ** 2
+    return met.where(near & (F.col("a.interval") <= F.col("b.interval"))).select(F.col("a.interval").alias("low"), F.col("b.interval").alias("high"))
+
+
 class _Sequence:
     """Vectors in grid order, with what links them so far."""
 
@@ -122,15 +150,17 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id reachable by links) and ``kept`` (whether that is its own).
     Vectors that are null, empty or zero, or hold a null or a value that is not
-    finite, and those without a label, are linked with nothing. Equal vectors
-    are compared once and count as often as they occur.
+    finite, have another length than most, and those without a label, are linked
+    with nothing. Equal vectors are compared once and count as often as they occur.
+    An empty table gives an empty result.
     """
     vectors = stored(
         embeddings.where("label IS NOT NULL").select("vec_id", "label", "embedding").mapInArrow(
-            _unit_vectors, f"vec_id long, label {embeddings.schema['label'].dataType.simpleString()}, h1 long, h2 long, unit binary"
+            _unit_vectors, f"vec_id long, label {embeddings.schema['label'].dataType.simpleString()}, h1 long, h2 long, length int, unit binary"
         ),
         "unit_vectors",
     )
+    vectors = vectors.where(F.col("length") == usual_length(vectors)).drop("length")
     lonely = embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if vectors.isEmpty():
         return lonely
@@ -158,16 +188,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     boxes = ordered.groupBy("label", "interval").agg(
         *(f(f"p{i}").alias(f"{name}{i}") for i in range(DIRECTIONS) for name, f in (("low", F.min), ("high", F.max)))
     )
-    cells = lambda by: F.explode(F.sequence(F.floor(F.col("low0") / reach) - by, F.floor(F.col("high0") / reach) + by))
-    gaps = [F.greatest(F.lit(0.0), F.col(f"a.low{i}") - F.col(f"b.high{i}"), F.col(f"b.low{i}") - F.col(f"a.high{i}")) for i in range(DIRECTIONS)]
-    pairs = (
-        boxes.withColumn("cell", cells(0)).alias("a")
-        .join(boxes.withColumn("cell", cells(1)).alias("b"), ["label", "cell"])
-        .where(sum((g * g for g in gaps), F.lit(0.0)) <= (reach + 1e-9) ** 2)
-        .select(F.least("a.interval", "b.interval").alias("low"), F.greatest("a.interval", "b.interval").alias("high"))
-        .distinct()
-    )
-    sides = pairs.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("interval"), "low", "high")
+    sides = _close_intervals(boxes, reach).select(F.explode(F.array_distinct(F.array("low", "high"))).alias("interval"), "low", "high")
     joined = stored(
         ordered.join(sides, "interval").groupBy("low", "high").applyInArrow(_join_intervals(cosine), "rep long, links long, root long"), "vector_links"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supporter_analytics.llm.storage import stored
-from supporter_analytics.llm.vectors import packed, unpacked, usable_vectors, vector_hashes
+from supporter_analytics.llm.vectors import packed, unpacked, usable_vectors, usual_length, vector_hashes
 
 SHARD = 16_000
 QUERIES = 1_000
@@ -29,6 +29,7 @@ QUERIES = 1_000
 NEIGHBOURS = 16
 CANDIDATES = 48
 FEWER = 16
+INDEX = "ids binary, first binary, vectors binary, members array<binary>, neighbours array<binary>"
 
 
 def _nearest(x: np.ndarray, count: int) -> np.ndarray:
@@ -136,10 +137,10 @@ def _walk(x: np.ndarray, table: np.ndarray, queries: np.ndarray, entry: np.ndarr
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, vectors = usable_vectors(batch.column("embedding"))
-        if len(rows):
-            columns = [batch.column("vec_id").take(pa.array(rows)), *(pa.array(h) for h in vector_hashes(vectors)), packed(vectors)]
-            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "h1", "h2", "vector"])
+        for rows, vectors in usable_vectors(batch.column("embedding")):
+            length = pa.array(np.full(len(rows), vectors.shape[1], np.int32))
+            columns = [batch.column("vec_id").take(pa.array(rows)), *(pa.array(h) for h in vector_hashes(vectors)), length, packed(vectors)]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "h1", "h2", "length", "vector"])
 
 
 def _build(shard: pa.Table) -> pa.Table:
@@ -159,33 +160,46 @@ def _build(shard: pa.Table) -> pa.Table:
     })
 
 
-def _search(count: int, width: int):
-    def search(index: pa.Table, block: pa.Table) -> pa.Table:
-        none = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        if not len(index) or not len(block):
-            return none
-        row = index.slice(0, 1).to_pylist()[0]
-        queries = unpacked(block.column("vector"))
-        vectors = np.frombuffer(row["vectors"]).reshape(-1, queries.shape[1])
-        ids, first = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["first"], np.int64)
-        layers = []
+class _Shard:
+    """A shard's index as it is stored, ready to be searched."""
+
+    def __init__(self, row: dict):
+        self.ids, self.first = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["first"], np.int64)
+        self.copies = np.diff(np.append(self.first, len(self.ids)))
+        self.vectors = np.frombuffer(row["vectors"]).reshape(len(self.first), -1)
+        self.layers = []
         for m, t in zip(row["members"], row["neighbours"]):
             members = np.frombuffer(m, np.int64)
-            layers.append((members, np.frombuffer(t, np.int32).reshape(len(members), -1)))
-        found = search_layers(vectors, layers, queries, width)
-        copies = np.diff(np.append(first, len(ids)))
+            self.layers.append((members, np.frombuffer(t, np.int32).reshape(len(members), -1)))
+
+    def nearest(self, asked: np.ndarray, queries: np.ndarray, count: int, width: int) -> pa.RecordBatch:
+        """The ``count`` best vectors found for each query, whose ids are ``asked``."""
+        found = search_layers(self.vectors, self.layers, queries, width)
         q, k = np.nonzero(found >= 0)
         node = found[q, k]
-        score = np.einsum("nd,nd->n", queries[q], vectors[node])
-        each = np.repeat(np.arange(len(node)), copies[node])
-        place = np.arange(len(each)) - np.repeat(np.cumsum(copies[node]) - copies[node], copies[node])
-        q, vec, score = q[each], ids[first[node[each]] + place], score[each]
-        own = block.column("vec_id").to_numpy()[q]
-        q, vec, score, own = (x[vec != own] for x in (q, vec, score, own))
+        score, copies = np.einsum("nd,nd->n", queries[q], self.vectors[node]), self.copies[node]
+        each = np.repeat(np.arange(len(node)), copies)
+        place = np.arange(len(each)) - np.repeat(np.cumsum(copies) - copies, copies)
+        q, vec, score = q[each], self.ids[self.first[node[each]] + place], score[each]
+        q, vec, score = (x[vec != asked[q]] for x in (q, vec, score))
         order = np.lexsort((vec, -score, q))
         rank = np.arange(len(order)) - np.searchsorted(q[order], q[order])
         best = order[rank < count]
-        return pa.table({"query_id": own[best], "vec_id": vec[best], "score": score[best]})
+        return pa.RecordBatch.from_arrays([pa.array(asked[q[best]]), pa.array(vec[best]), pa.array(score[best])], ["query_id", "vec_id", "score"])
+
+
+def _search(count: int, width: int):
+    """Search one partition: a shard's index comes first, then queries, a block at a time."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for batch in batches:
+            if len(batch) and batch.column("index")[0].is_valid:
+                shard, batch = _Shard(batch.column("index")[0].as_py()), batch.slice(1)
+            # Without an index, no vector was dealt to this shard.
+            for first in range(0, len(batch) if shard else 0, QUERIES):
+                block = batch.slice(first, QUERIES)
+                yield shard.nearest(block.column("vec_id").to_numpy(), unpacked(block.column("vector")), count, width)
 
     return search
 
@@ -197,26 +211,31 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, count: int = 20,
     from 1, ``vec_id`` and ``score`` (the exact product in double precision);
     ties go to the smaller id. A search keeps the ``width`` best vectors it has
     seen in each shard: more find more and take longer. Vectors that are null,
-    empty or zero, or hold a null or a value that is not finite, take no part.
-    Of equal vectors, the graph has one, with the smallest ids that can be asked for.
+    empty or zero, hold a null or a value that is not finite, or have another length
+    than most, take no part, nor do rows without an id. Of equal vectors, the graph has one, with the smallest
+    ids that can be asked for. An empty table gives an empty result.
     """
-    kind = "vec_id long, h1 long, h2 long, vector binary"
-    usable = embeddings.select("vec_id", "embedding").mapInArrow(_usable, kind)
+    kind = "vec_id long, h1 long, h2 long, length int, vector binary"
+    usable = embeddings.where("vec_id IS NOT NULL").select("vec_id", "embedding").mapInArrow(_usable, kind)
     copy = F.row_number().over(Window.partitionBy("h1", "h2").orderBy("vec_id"))
     vectors = stored(usable.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy"), "search_vectors")
+    usual = F.col("length") == usual_length(vectors)
+    vectors = vectors.where(usual)
     shards = max(1, -(-vectors.count() // SHARD))
     index = stored(
-        vectors.withColumn("shard", F.pmod("h1", F.lit(shards)).cast("int")).groupBy("shard").applyInArrow(
-            _build, "shard int, ids binary, first binary, vectors binary, members array<binary>, neighbours array<binary>"
-        ),
+        vectors.withColumn("shard", F.pmod("h1", F.lit(shards)).cast("int")).groupBy("shard").applyInArrow(_build, f"shard int, {INDEX}"),
         "search_index",
     )
-    asked = queries.select("vec_id", "embedding").mapInArrow(_usable, kind).select("vec_id", "vector")
-    asked = stored(asked, "search_queries")
-    blocks = max(1, -(-asked.count() // QUERIES))
+    asked = queries.where("vec_id IS NOT NULL").select("vec_id", "embedding").mapInArrow(_usable, kind)
+    asked = stored(asked.where(usual).select("vec_id", "vector"), "search_queries")
+    # An index is copied once for about as many queries as it has vectors, or more often while cores would stand idle.
+    groups = max(1, -(-asked.count() // SHARD), -(-embeddings.sparkSession.sparkContext.defaultParallelism // shards))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    here = index.withColumn("block", every(blocks)).groupBy("shard", "block")
-    there = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards)).groupBy("shard", "block")
-    found = here.cogroup(there).applyInArrow(_search(count, width), "query_id long, vec_id long, score double")
+    task = (F.col("shard") * groups + F.col("group")).alias("task")
+    whole = F.struct(*[name for name in index.columns if name != "shard"]).alias("index")
+    here = index.withColumn("group", every(groups)).select(task, whole)
+    there = asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).withColumn("shard", every(shards)).select(task, "vec_id", "vector")
+    dealt = here.unionByName(there, allowMissingColumns=True).repartitionById(shards * groups, F.col("task").cast("int"))
+    found = dealt.sortWithinPartitions(F.col("index").isNull()).mapInArrow(_search(count, width), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
