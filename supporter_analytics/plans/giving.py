@@ -132,11 +132,14 @@ class PeriodSum:
     end: datetime | None
     program: int | None = None
 
-    def expr(self, amount: str = "amount", when: str = "datereceived") -> Column:
+    def counts(self, when: str = "datereceived") -> Column:
         cond = between_times(when, self.start, self.end)
         if self.program is not None:
             cond = cond & (F.col("financialprogramid") == self.program)
-        return F.sum(F.when(cond, F.col(amount))).alias(self.column)
+        return cond
+
+    def expr(self, amount: str = "amount", when: str = "datereceived") -> Column:
+        return F.sum(F.when(self.counts(when), F.col(amount))).alias(self.column)
 
 
 def summary_periods(as_of: datetime | date | str = SUMMARY_AS_OF) -> list[PeriodSum]:
@@ -256,14 +259,19 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def _with_contacts(donors: DataFrame, contacts: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _with_contacts(donors: DataFrame, contacts: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                   once: Column | None = None) -> DataFrame:
     """Add what ``describe`` tells about the contacts of a few chosen donors.
 
     The donors are stored first, so that the contacts can be cut down to
     theirs while they are read; the others are neither described nor shuffled.
+    Where donors have several rows, ``once`` holds for one row of each. The
+    contacts are then hashed, so that the donors' many rows need no sorting.
     """
     chosen = write_report(donors, new_run_dir(donors.sparkSession, "chosen_donors"))
-    return chosen.join(describe(rows_of(contacts, chosen, "vanid")), "vanid", "left")
+    if once is None:
+        return chosen.join(describe(rows_of(contacts, chosen, "vanid")), "vanid", "left")
+    return chosen.join(describe(rows_of(contacts, chosen.where(once), "vanid")).hint("shuffle_hash"), "vanid", "left")
 
 
 def _individuals(df: DataFrame) -> DataFrame:
@@ -287,30 +295,49 @@ def donor_summary(contributions: DataFrame, contacts: DataFrame, as_of=SUMMARY_A
     return _individuals(joined).select(*SUMMARY_COLUMNS)
 
 
-def donor_summary_history(contributions: DataFrame, contacts: DataFrame, dates: Sequence[datetime] = HISTORY_DATES,
-                          threshold=THRESHOLD) -> DataFrame:
-    """The donor summary as it would have read on each of several dates.
+def donor_replays(ledger: DataFrame, dates: Sequence[datetime], threshold=THRESHOLD) -> DataFrame:
+    """Sums by period of the donors who reach the threshold, for the ledger up to each of several dates.
 
-    Each replay counts the ledger up to its date; profiles are those of
-    today. ``first_as_of`` is the first date that lists the donor. Gifts are
-    summed once for each donor and span between dates, and a span's sums count
-    in all later replays, so the gift history is read and shuffled only once.
+    Gifts are added up for each donor, span between dates and set of columns
+    they count in: one narrow sum each. Running totals over a donor's few spans
+    then give the columns of all replays. The wide rows are never shuffled,
+    sorted or held in a hash table.
     """
     dates = sorted(dates)
     periods = summary_periods(dates[-1])
     as_ofs = F.array(*[ntz(d) for d in dates])
-    spans = gift_ledger(contributions).where(F.col("datereceived") <= ntz(dates[-1])).withColumn(
-        "_later", F.filter(as_ofs, lambda d: d >= F.col("datereceived"))
-    ).groupBy("vanid", "_later").agg(*[p.expr() for p in periods], F.max("datereceived").alias("most_recent_contrib"))
-    replays = spans.withColumn("as_of", F.explode("_later")).groupBy("vanid", "as_of").agg(
-        *[F.sum(p.column).cast("decimal(28,2)").alias(p.column) for p in periods],
-        F.max("most_recent_contrib").alias("most_recent_contrib"),
-    )
-    listed = replays.where(meets_threshold(THRESHOLD_COLUMNS, threshold)).withColumn(
-        "first_as_of", F.min("as_of").over(Window.partitionBy("vanid"))
+    span = sum(((F.col("datereceived") > ntz(d)).cast("int") for d in dates), F.lit(0))
+    columns = sum((F.when(p.counts(), 1 << i).otherwise(0) for i, p in enumerate(periods)), F.lit(0))
+    parts = ledger.where(F.col("datereceived") <= ntz(dates[-1])).groupBy(
+        "vanid", span.alias("_span"), columns.alias("_columns")
+    ).agg(F.sum("amount").alias("_amount"), F.max("datereceived").alias("_last"))
+    # Sorted here while the rows are narrow; a window sorts them with a column for each total.
+    parts = parts.repartition("vanid").sortWithinPartitions("vanid", "_span")
+    donor = Window.partitionBy("vanid")
+    so_far = donor.orderBy("_span")  # with all parts of the row's own span
+    totals = parts.select(
+        "vanid", "_span", F.lead("_span", 1, len(dates)).over(so_far).alias("_next"),
+        *[F.sum(F.when(F.col("_columns").bitwiseAND(1 << i) != 0, F.col("_amount"))).over(so_far)
+          .cast("decimal(28,2)").alias(p.column) for i, p in enumerate(periods)],
+        F.max("_last").over(so_far).alias("most_recent_contrib"),
     )
-    joined = _individuals(_with_contacts(listed, contacts, donor_profiles))
-    return joined.select("as_of", "vanid", "first_as_of", *SUMMARY_COLUMNS[1:])
+    listed = totals.where((F.col("_next") > F.col("_span")) & meets_threshold(THRESHOLD_COLUMNS, threshold))
+    # A span's totals hold for all dates up to the donor's next span.
+    return listed.withColumn("first_as_of", as_ofs[F.min("_span").over(donor)]).withColumn(
+        "as_of", F.explode(F.slice(as_ofs, F.col("_span") + 1, F.col("_next") - F.col("_span")))
+    ).drop("_span", "_next")
+
+
+def donor_summary_history(contributions: DataFrame, contacts: DataFrame, dates: Sequence[datetime] = HISTORY_DATES,
+                          threshold=THRESHOLD) -> DataFrame:
+    """The donor summary as it would have read on each of several dates.
+
+    Each replay counts the ledger up to its date; profiles are those of
+    today. ``first_as_of`` is the first date that lists the donor.
+    """
+    listed = donor_replays(gift_ledger(contributions), dates, threshold)
+    joined = _with_contacts(listed, contacts, donor_profiles, once=F.col("as_of") == F.col("first_as_of"))
+    return _individuals(joined).select("as_of", "vanid", "first_as_of", *SUMMARY_COLUMNS[1:])
 
 
 def donor_summary_as_written(contributions: DataFrame, contacts: DataFrame, as_of=SUMMARY_AS_OF,

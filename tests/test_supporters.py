@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from supporter_analytics import cli
 from supporter_analytics.functions.dates import ntz
 from supporter_analytics.plans import giving, messaging, relationships, report_pack, supporters
+from supporter_analytics.schemas import TABLES
 from supporter_analytics.sources.tables import read_table
 
 from compare import assert_same_rows, duck_for, rows_of_spark
@@ -59,6 +61,38 @@ def test_history_equals_the_summary_of_each_date(spark, sf_dir):
         assert Counter(replay) == Counter(map(tuple, alone.collect()))
 
 
+def test_history_shuffles_narrow_rows_and_lists_donors_only_while_they_reach_the_threshold(spark, monkeypatch):
+    def gift(number, donor, when, amount, program=74):
+        return (number, donor, when, Decimal(amount), program, giving.SETTLED, "Settled", None, None)
+
+    gifts = spark.createDataFrame([
+        gift(1, 1, datetime(2018, 12, 1), "250"),  # on a date itself
+        gift(2, 2, datetime(2018, 12, 1, 0, 0, 1), "250", None),
+        gift(3, 3, datetime(2019, 1, 5), "300"), gift(4, 3, datetime(2019, 7, 1), "-100"),  # corrected later
+        gift(5, 3, datetime(2021, 2, 1), "100"), gift(6, 3, datetime(2021, 2, 1), "150", 73),
+        gift(7, 4, datetime(2021, 9, 1, 1), "900"),
+    ], TABLES["contributions"])
+    stored = []
+    monkeypatch.setattr(giving, "write_report", lambda df, path: stored.append(df) or df)
+    history = giving.donor_summary_history(gifts, spark.createDataFrame([], TABLES["contacts"]))
+    found = {}
+    for r in history.collect():
+        found.setdefault((r.vanid, r.first_as_of), {})[r.as_of] = (r.amount_2019_TOTAL, r.amount_2021_GALU, r.amount_2021_TOTAL)
+    dates = giving.HISTORY_DATES
+    assert found == {
+        (1, dates[0]): {d: (None, None, None) for d in dates},
+        (2, dates[1]): {d: (None, None, None) for d in dates[1:]},
+        (3, dates[1]): {d: (300, None, None) for d in dates[1:3]} | {d: (200, 150, 250) for d in dates[9:]},
+    }
+
+    def widths(plan):
+        own = [plan.output().size()] if plan.nodeName() in ("Exchange", "Sort", "HashAggregate") else []
+        return own + [w for i in range(plan.children().size()) for w in widths(plan.children().apply(i))]
+
+    shuffled = widths(stored[0]._jdf.queryExecution().executedPlan().executedPlan())
+    assert len(shuffled) > 4 and max(shuffled) <= 7
+
+
 def test_report_pack_settings_change_only_their_reports(spark, sf_dir, tmp_path):
     def counts(**settings):
         return dict(map(tuple, report_pack.run_report_pack(spark, sf_dir, **settings).collect()))
