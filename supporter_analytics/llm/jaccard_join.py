@@ -42,6 +42,9 @@ PART = 400
 # Documents whose distances are all computed at once.
 LEAF = 128
 COLUMNS = 4096
+# N-grams are counted by bucket of their hash, and the buckets are added up in so many groups.
+BUCKETS = 1 << 20
+BUCKET_GROUPS = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -127,32 +130,56 @@ def _signatures(size: int):
     return sign
 
 
-def _border(sets: list[np.ndarray], least: Fraction, common: np.ndarray) -> Iterator[np.ndarray]:
-    """Each set's first n-grams, of which any set that is similar enough has one among its own first."""
-    for grams in sets:
-        place = np.searchsorted(common, grams)
-        known = common[np.minimum(place, len(common) - 1)] == grams if len(common) else np.zeros(len(grams), bool)
-        order = np.lexsort((grams, known))
-        yield grams[order[: len(grams) - int(-(-len(grams) * least.numerator // least.denominator)) + 1]] if len(grams) else grams
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def _border_grams(size: int, least: Fraction, common):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for _, data, offsets in W.chunks(batch, "text"):
-                sets = shingle_sets(data, offsets, size)
-                grams = list(_border(sets, least, common.value))
-                names = np.repeat(_set_hashes(sets), [len(g) for g in grams])
-                yield pa.RecordBatch.from_arrays([pa.array(W.signed(x)) for x in (names, np.concatenate(grams))], ["_set", "gram"])
+                total += np.bincount(_bucket(np.concatenate(shingle_sets(data, offsets, size))), minlength=BUCKETS).astype(np.uint32)
+        groups = [x.tobytes() for x in np.split(total, BUCKET_GROUPS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BUCKET_GROUPS), pa.int32()), pa.array(groups, pa.binary())], ["group", "counts"])
 
-    return cut
+    return count
+
+
+def _add_counts(group: pa.Table) -> pa.Table:
+    total = np.zeros(BUCKETS // BUCKET_GROUPS, np.int64)
+    for counts in group.column("counts"):
+        total += np.frombuffer(counts.as_py(), np.uint32)
+    return pa.table({"group": group.column("group")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def gram_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How often the n-grams of each bucket occur in all texts, once for each text that holds them."""
+    counted = docs.select("text").mapInArrow(_count_grams(size), "group int, counts binary")
+    total = np.zeros((BUCKET_GROUPS, BUCKETS // BUCKET_GROUPS), np.int64)
+    for row in counted.groupBy("group").applyInArrow(_add_counts, counted.schema).collect():
+        total[row.group] = np.frombuffer(row.counts, np.int64)
+    return total.ravel()
 
 
-def _all_grams(size: int):
+def _border(sets: list[np.ndarray], least: Fraction, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Each set's first n-grams, of which any set that is similar enough has one among its own first.
+
+    Those of rare buckets come first, then smaller hashes.
+    """
+    for grams in sets:
+        order = np.argsort(counts[_bucket(grams)], kind="stable")
+        yield grams[order[: len(grams) - int(-(-len(grams) * least.numerator // least.denominator)) + 1]] if len(grams) else grams
+
+
+def _border_grams(size: int, least: Fraction, counts):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in W.chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(W.signed(np.concatenate(shingle_sets(data, offsets, size))))], ["gram"])
+                sets = shingle_sets(data, offsets, size)
+                grams = list(_border(sets, least, counts.value))
+                names = np.repeat(_set_hashes(sets), [len(g) for g in grams])
+                yield pa.RecordBatch.from_arrays([pa.array(W.signed(x)) for x in (names, np.concatenate(grams))], ["_set", "gram"])
 
     return cut
 
@@ -236,7 +263,7 @@ def _join_regions(size: int, least: Fraction):
     return solve
 
 
-def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8, sampled_texts: int = 20_000) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents by links between sets of ``size``-word n-grams with at least this Jaccard similarity.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``n_shingles`` (the
@@ -246,22 +273,16 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8, s
     words are linked with nothing. Equal sets are linked and compared only once.
     Rows that share an id are taken for one document.
 
-    About ``sampled_texts`` texts tell which n-grams are common. That only
-    saves time: the result does not depend on it.
+    The n-grams of all texts are counted first, to tell rare ones from common ones.
     """
     least = Fraction(str(similarity))
     signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures(size), extended(docs.schema["doc_id"], "n_shingles long, _set long, _check long, sketch binary")), "shingle_sets")
     same = ["n_shingles", "_set", "_check"]
     reps = stored(signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("rep")), "shingle_set_classes")
 
-    share = sampled_texts / max(1, signed.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1e6).select("text")
-    often = sample.mapInArrow(_all_grams(size), "gram long").groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    common = often.orderBy(F.desc("n"), "gram").limit(200_000).toArrow().column("gram").to_numpy()
-    common = docs.sparkSession.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
-
+    counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, size))
     rep = docs.schema["doc_id"].dataType.simpleString()
-    border = docs.select("text").mapInArrow(_border_grams(size, least, common), "_set long, gram long")
+    border = docs.select("text").mapInArrow(_border_grams(size, least, counts), "_set long, gram long")
     pivots = border.groupBy("gram").agg(F.min("_set").alias("pivot"), F.max("_set").alias("last"), F.count("*").alias("n"))
     pivots = stored(pivots.where("pivot < last").drop("last"), "pivots")
     members = split_join(border, pivots, "gram", "inner", spread_by=["_set"], weight="n").select("_set", "pivot").distinct()

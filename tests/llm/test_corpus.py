@@ -92,6 +92,16 @@ def test_similar_documents_are_grouped(docs, monkeypatch, part):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_grams_of_all_texts_are_counted(docs):
+    expected = np.zeros(jaccard_join.BUCKETS, np.int64)
+    for r in docs.collect():
+        text = np.frombuffer((r.text or "").encode(), np.uint8)
+        for grams in jaccard_join.shingle_sets(text, np.array([0, len(text)]), 4):
+            np.add.at(expected, (grams % jaccard_join.BUCKETS).astype(np.int64), 1)
+    assert expected.sum() > 1000
+    assert (jaccard_join.gram_counts(docs.repartition(3), 4) == expected).all()
+
+
 @pytest.mark.parametrize("parts", [1, 2])
 def test_sketches_keep_every_document_with_a_link(parts):
     r, least, sets = np.random.default_rng(2), jaccard_join.Fraction("0.85"), []
